@@ -23,14 +23,17 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast(_INT)
 
 
-def rounded_units(num: Column | str, den: Column | str, scale: int, num_scale: int = 0) -> Column:
+def rounded_units(num: Column | str, den: Column | str, scale: int, num_scale: int = 0,
+                  den_scale: int = 0) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, in units of 10^-scale.
 
-    ``num`` is an exact decimal with ``num_scale`` fractional digits, ``den`` an integer.
-    Null when ``den`` is null or zero.
+    ``num`` and ``den`` are exact decimals with at most ``num_scale`` and ``den_scale``
+    fractional digits (counts have none). Null when ``den`` is null or zero.
     """
-    n = (as_col(num) * F.lit(10**num_scale)).cast(_INT)
-    d = (as_col(den).cast(_INT) * F.lit(10**num_scale)).cast(_INT)
+    n_int = (as_col(num) * F.lit(10**num_scale)).cast(_INT)
+    d_int = (as_col(den) * F.lit(10**den_scale)).cast(_INT)
+    n = n_int * F.lit(10**den_scale)
+    d = d_int * F.lit(10**num_scale)
     magnitude = _floor_div(F.abs(n) * F.lit(2 * 10**scale) + F.abs(d), F.abs(d) * F.lit(2))
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     return F.when(d != 0, magnitude * sign)

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.plans import loads, reports
+from campuslake.plans import analytics, loads, maintenance, quality, reports
 from campuslake.schema import ADMISSIONS, COMPLETION, DIMENSION, FINANCIAL, REJECTS, SCORECARD_INFO
 from campuslake.session import new_work_folder
-from campuslake.sources.extracts import read_table
+from campuslake.sources.extracts import extract_rows, read_table
 from campuslake.store import Warehouse
 
 # Stored tables of earlier loads, by warehouse table name.
@@ -166,4 +166,118 @@ def series_extent(spark: SparkSession, folder: str) -> DataFrame:
                                  act_series(spark, folder))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "annotations")]
+
+# -- analyses ---------------------------------------------------------------------------------
+
+def repayment_by_control(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.repayment_by_control(_stored(spark, folder, FINANCIAL.name),
+                                          _stored(spark, folder, SCORECARD_INFO.name))
+
+
+def institutions_per_accreditor(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.institutions_per_accreditor(_stored(spark, folder, SCORECARD_INFO.name))
+
+
+def state_tuition_median(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.state_tuition_median(_stored(spark, folder, FINANCIAL.name),
+                                          _stored(spark, folder, DIMENSION.name))
+
+
+def approx_state_tuition_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_state_tuition_quantiles(_stored(spark, folder, FINANCIAL.name),
+                                                    _stored(spark, folder, DIMENSION.name))
+
+
+def approx_state_sat_median(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_state_sat_median(_stored(spark, folder, ADMISSIONS.name),
+                                             _stored(spark, folder, DIMENSION.name))
+
+
+def approx_distinct_units_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_units_per_file(_t(spark, folder, "scorecard_extract"))
+
+
+def tuition_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.tuition_yoy_change(_stored(spark, folder, FINANCIAL.name))
+
+
+def top_tuition_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_tuition_by_state(_stored(spark, folder, FINANCIAL.name),
+                                          _stored(spark, folder, DIMENSION.name))
+
+
+def _stored_five(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [_stored(spark, folder, n) for n in
+            (DIMENSION.name, SCORECARD_INFO.name, FINANCIAL.name, ADMISSIONS.name, COMPLETION.name)]
+
+
+def institution_year_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.institution_year_panel(*_stored_five(spark, folder))
+
+
+def institution_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.institution_coverage(*_stored_five(spark, folder))
+
+
+# -- data quality -----------------------------------------------------------------------------
+
+def _extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"directory": _t(spark, folder, "hd_extract"), "scorecard": _t(spark, folder, "scorecard_extract")}
+
+
+def extract_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.extract_quality_profile(_extracts(spark, folder))
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_report(_extracts(spark, folder))
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reject_summary(load_rejects(spark, folder))
+
+
+def orphan_scorecard_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_scorecard_rows(_t(spark, folder, "scorecard_extract"), load_directory(spark, folder))
+
+
+def scorecard_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.scorecard_match_counts(_t(spark, folder, "scorecard_extract"), load_directory(spark, folder))
+
+
+def directory_load_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.directory_load_diff(load_directory(spark, folder), _stored(spark, folder, DIMENSION.name))
+
+
+def institution_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each institution across directory files, written as a table and read back."""
+    rows = extract_rows(_t(spark, folder, "hd_extract"), _t(spark, folder, "extract_manifest"), "directory")
+    wh = Warehouse(spark, new_work_folder(spark, "history"))
+    wh.write("institution_history", quality.institution_history(loads.check_directory(rows)))
+    return wh.read("institution_history")
+
+
+def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    dim, *facts = _stored_five(spark, folder)
+    names = [SCORECARD_INFO.name, FINANCIAL.name, ADMISSIONS.name, COMPLETION.name]
+    return quality.warehouse_integrity(dim, dict(zip(names, facts)))
+
+
+# -- maintenance ------------------------------------------------------------------------------
+
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove requested institutions and their facts from a copy of the stored warehouse."""
+    wh = seeded_warehouse(spark, folder)
+    return maintenance.cascade_delete(wh, _t(spark, folder, "removal_requests"))
+
+
+def reset_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the five tables empty in a warehouse that first holds copies of the stored tables."""
+    wh = seeded_warehouse(spark, folder)
+    return maintenance.reset_tables(wh)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute and store every dashboard report from one snapshot of the stored tables."""
+    wh = seeded_warehouse(spark, folder)
+    return maintenance.dashboard_refresh(spark, wh, Warehouse(spark, new_work_folder(spark, "dashboard")))

@@ -77,7 +77,7 @@ class Warehouse:
         spec = spec or self.specs[name]
         self.specs[name] = spec
         empty = self.spark.createDataFrame([], spec.schema)
-        writer = empty.write.mode("overwrite")
+        writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partition_cols:
             writer = writer.partitionBy(*spec.partition_cols)
         writer.parquet(self.path(name))
