@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.plans import analytics, loads, maintenance, quality, reports
+from campuslake.plans import analytics, incremental, loads, maintenance, quality, reports
 from campuslake.schema import ADMISSIONS, COMPLETION, DIMENSION, FINANCIAL, REJECTS, SCORECARD_INFO
 from campuslake.session import new_work_folder
+from campuslake.sources import csv_inbox
 from campuslake.sources.extracts import extract_rows, read_table
 from campuslake.store import Warehouse
 
@@ -281,3 +282,33 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and store every dashboard report from one snapshot of the stored tables."""
     wh = seeded_warehouse(spark, folder)
     return maintenance.dashboard_refresh(spark, wh, Warehouse(spark, new_work_folder(spark, "dashboard")))
+
+
+# -- raw files and incremental loads ------------------------------------------------------------
+
+def csv_directory_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_inbox.parse_inbox(_t(spark, folder, "csv_inbox"), "directory")
+
+
+def csv_scorecard_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_inbox.parse_inbox(_t(spark, folder, "csv_inbox"), "scorecard")
+
+
+def inbox_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_inbox.inbox_schema_check(_t(spark, folder, "csv_inbox"))
+
+
+def load_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw inbox files on top of the tables left by the directory and scorecard loads."""
+    wh, _ = _scorecard_loaded(spark, folder)
+    inbox = _t(spark, folder, "csv_inbox")
+    manifest = inbox.select("file_name", "family", "arrived_at")
+    directory = loads.load_directory(wh, csv_inbox.parse_inbox(inbox, "directory"), manifest)
+    scorecard = loads.load_scorecard(wh, csv_inbox.parse_inbox(inbox, "scorecard"), manifest)
+    return loads.summary_frame(spark, [directory, *scorecard])
+
+
+def load_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each manifest file once, in arrival order, into a copy of the stored warehouse."""
+    wh = seeded_warehouse(spark, folder)
+    return incremental.load_new_files(wh, _extracts(spark, folder), _t(spark, folder, "extract_manifest"))

@@ -53,6 +53,11 @@ def summary_frame(spark, counts: list[TableCounts]) -> DataFrame:
     return spark.createDataFrame([tuple(vars(c).values()) for c in counts], SUMMARY_SCHEMA)
 
 
+def write_rejects(wh: Warehouse, rows: DataFrame) -> None:
+    """Record rejected rows; rows of the same table, file and row number replace earlier ones."""
+    wh.upsert_rows(REJECTS.name, rows, ["table_name", "source_file", "row_no"])
+
+
 def violations_col(spec: TableSpec) -> str:
     return f"violations__{spec.name}"
 
@@ -73,7 +78,14 @@ def directory_winners(checked: DataFrame) -> DataFrame:
 def load_directory(wh: Warehouse, extract: DataFrame, manifest: DataFrame) -> TableCounts:
     """Load directory extract rows into the dimension, replacing only the loaded institutions."""
     checked, staging = wh.stage(check_directory(extract_rows(extract, manifest, "directory")))
-    wh.replace_partitions(REJECTS.name, rejects(checked, DIMENSION.name))
+    counts = apply_directory(wh, checked)
+    wh.remove_staging(staging)
+    return counts
+
+
+def apply_directory(wh: Warehouse, checked: DataFrame) -> TableCounts:
+    """Write rejects and upsert the dimension from checked directory rows."""
+    write_rejects(wh, rejects(checked, DIMENSION.name))
     winners = directory_winners(checked)
     wh.write(DIMENSION.name, upsert(wh.read(DIMENSION.name), winners, list(DIMENSION.key)))
     accepted = F.size("violations") == 0
@@ -83,7 +95,6 @@ def load_directory(wh: Warehouse, extract: DataFrame, manifest: DataFrame) -> Ta
         F.count_if(accepted).alias("accepted"),
         F.count_distinct(F.when(accepted, F.col("unitid"))).alias("written"),
     ).first()
-    wh.remove_staging(staging)
     return TableCounts(DIMENSION.name, row["read"], 0, row["rejected"], row["accepted"] - row["written"],
                        row["written"], wh.count(DIMENSION.name))
 
@@ -139,7 +150,7 @@ def load_scorecard(wh: Warehouse, extract: DataFrame, manifest: DataFrame) -> li
 
 def apply_scorecard(wh: Warehouse, checked: DataFrame) -> list[TableCounts]:
     """Write rejects and upsert the four fact tables from checked scorecard rows."""
-    wh.replace_partitions(REJECTS.name, fact_rejects(checked))
+    write_rejects(wh, fact_rejects(checked))
     for spec in FACTS:
         winners = fact_winners(checked, spec)
         wh.replace_partitions(spec.name, upsert_partitions(wh.read(spec.name), winners, list(spec.key), "year"))
@@ -157,3 +168,20 @@ def apply_scorecard(wh: Warehouse, checked: DataFrame) -> list[TableCounts]:
                     row[f"accepted{i}"] - row[f"written{i}"], row[f"written{i}"], wh.count(spec.name))
         for i, spec in enumerate(FACTS)
     ]
+
+
+def file_counts(checked: DataFrame, family: str) -> DataFrame:
+    """Per source file: rows read, orphans, rows rejected for at least one table, and accepted rows."""
+    if family == "directory":
+        bad = F.size("violations") > 0
+        orphan = F.lit(False)
+    else:
+        orphan = F.col("orphan")
+        bad = ~orphan & F.greatest(*[F.size(violations_col(s)) > 0 for s in FACTS])
+    return checked.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(orphan).alias("orphans"),
+        F.count_if(bad).alias("rejected_rows"),
+        F.count_if(~orphan & ~bad).alias("accepted_rows"),
+    )
+

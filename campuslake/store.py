@@ -108,6 +108,21 @@ class Warehouse:
         )
         self.remove_staging(staging)
 
+    def upsert_rows(self, name: str, df: DataFrame, row_key: list[str]) -> None:
+        """Add ``df`` to a partitioned table, replacing stored rows with the same ``row_key``.
+
+        Only the partitions ``df`` touches are rewritten, so repeating a write (a replayed
+        micro-batch, a reloaded file) leaves the table as after the first write.
+        """
+        spec = self.specs[name]
+        if not self.exists(name):
+            self.create_empty(name, spec)
+        parts = spec.partition_cols
+        incoming = self._ordered(name, df)
+        current = self.read(name).join(incoming.select(*parts).distinct(), parts, "left_semi")
+        kept = current.join(incoming.select(*row_key).distinct(), row_key, "left_anti")
+        self.replace_partitions(name, kept.unionByName(incoming))
+
     def import_tables(self, tables: dict[str, DataFrame]) -> None:
         """Store given tables (for example an earlier warehouse's export) under their names."""
         for name, df in tables.items():
