@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.plans import analytics, incremental, loads, maintenance, quality, reports
+from campuslake.plans import analytics, batch_prefix, incremental, loads, maintenance, quality, reports
 from campuslake.schema import ADMISSIONS, COMPLETION, DIMENSION, FINANCIAL, REJECTS, SCORECARD_INFO
 from campuslake.session import new_work_folder
 from campuslake.sources import csv_inbox
@@ -312,3 +312,28 @@ def load_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load each manifest file once, in arrival order, into a copy of the stored warehouse."""
     wh = seeded_warehouse(spark, folder)
     return incremental.load_new_files(wh, _extracts(spark, folder), _t(spark, folder, "extract_manifest"))
+
+
+# -- batch-prefix compatibility loads ---------------------------------------------------------
+
+def _batch_prefix_loaded(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    wh = seeded_warehouse(spark, folder)
+    manifest = _t(spark, folder, "extract_manifest")
+    batch_prefix.load_directory_batch_prefix(wh, _t(spark, folder, "hd_extract"), manifest)
+    provenance = batch_prefix.load_scorecard_batch_prefix(wh, _t(spark, folder, "scorecard_extract"), manifest)
+    return wh, provenance
+
+
+def load_directory_batch_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    wh = seeded_warehouse(spark, folder, [DIMENSION.name])
+    batch_prefix.load_directory_batch_prefix(wh, _t(spark, folder, "hd_extract"), _t(spark, folder, "extract_manifest"))
+    return wh.read(DIMENSION.name)
+
+
+def load_scorecard_batch_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    return _batch_prefix_loaded(spark, folder)[1]
+
+
+def failed_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _batch_prefix_loaded(spark, folder)
+    return batch_prefix.failed_batch_report(wh)
