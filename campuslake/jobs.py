@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslake.ml import models
 from campuslake.plans import analytics, batch_prefix, incremental, loads, maintenance, quality, reports
 from campuslake.schema import ADMISSIONS, COMPLETION, DIMENSION, FINANCIAL, REJECTS, SCORECARD_INFO
 from campuslake.session import new_work_folder
@@ -337,3 +338,24 @@ def load_scorecard_batch_prefix(spark: SparkSession, folder: str) -> DataFrame:
 def failed_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = _batch_prefix_loaded(spark, folder)
     return batch_prefix.failed_batch_report(wh)
+
+
+# -- models -----------------------------------------------------------------------------------
+
+# Years the default-rate model trains on (up to and including) and scores.
+TRAIN_THROUGH_YEAR, SCORE_YEAR = 2019, 2020
+
+
+def default_rate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted three-year default rate for the scored year, from a model fitted on earlier years."""
+    rows = models.default_rate_rows(_stored(spark, folder, FINANCIAL.name), _stored(spark, folder, SCORECARD_INFO.name),
+                                    _stored(spark, folder, COMPLETION.name))
+    model = models.train_default_rate(rows, TRAIN_THROUGH_YEAR, f"{new_work_folder(spark, 'models')}/default_rate")
+    return models.score_default_rate(model, rows, SCORE_YEAR)
+
+
+def tuition_peer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Peer clusters of institution-years by tuition, default, admission and completion rates."""
+    rows = models.peer_rows(_stored(spark, folder, FINANCIAL.name), _stored(spark, folder, ADMISSIONS.name),
+                            _stored(spark, folder, COMPLETION.name))
+    return models.peer_clusters(rows, model_path=f"{new_work_folder(spark, 'models')}/peer_clusters")
