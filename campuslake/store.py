@@ -52,10 +52,10 @@ class Warehouse:
     # -- reading -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         spec = self.specs.get(name)
-        reader = self.spark.read
-        if spec is not None:
-            reader = reader.schema(spec.schema)
-        return reader.parquet(self.path(name))
+        if spec is None:
+            return self.spark.read.parquet(self.path(name))
+        # partition columns come back last; restore the declared order
+        return self.spark.read.schema(spec.schema).parquet(self.path(name)).select(*spec.columns)
 
     def count(self, name: str) -> int:
         return self.read(name).count()
