@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campuslake.llm.settings import settings
 from campuslake.session import new_work_folder
 
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,9 +40,7 @@ def _best(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _stream_state(arrivals: str, schema, folder: str, files_per_batch: int, spark) -> DataFrame:
     """Run the arrivals through keyed state; each digest's latest state."""
-    earlier = spark.conf.get(STATE_SETTING)
-    spark.conf.set(STATE_SETTING, STATE_ON_DISK)
-    try:
+    with settings(spark, {STATE_SETTING: STATE_ON_DISK}):
         rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
         query = (
             _best(rows, "digest")
@@ -52,8 +51,6 @@ def _stream_state(arrivals: str, schema, folder: str, files_per_batch: int, spar
             .start()
         )
         query.awaitTermination()
-    finally:
-        spark.conf.set(STATE_SETTING, earlier)
     latest = F.max_by(F.struct("best", "group_size"), "group_size").alias("latest")
     return spark.read.parquet(f"{folder}/updates").groupBy("digest").agg(latest).select("digest", "latest.*")
 
