@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.llm.graph import connected_components
+from campuslake.llm.settings import ROWS_PER_BATCH, settings
 from campuslake.llm.words import distinct_in_text, hash_words, mix, shingles, text_slices
 from campuslake.session import new_work_folder
 
 #: Shingle counts are kept in this many cells, enough to tell passages that many documents share.
-COUNT_BITS = 20
+COUNT_BITS = 22
 PART_BITS = 16
+#: Cells of the product computed at once.
+BLOCK_CELLS = "256"
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -109,9 +112,14 @@ def _rare_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: int
     return docs.select("doc_id", "text").mapInArrow(list_rare, "shingle long, doc_id long, n_shingles long")
 
 
-def _sizes_allow(percent: int, a: str, b: str) -> Column:
-    """Whether sets of these sizes can meet the threshold at all."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_reach(percent: int, shared: Column, a: str, b: str) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` that share so many of their rare shingles can meet the threshold.
+
+    In the common order of shingles, one of the two lists of rare shingles ends first. Everything shared up to
+    there is counted in ``shared``, and what that set has left bounds the rest of the overlap.
+    """
+    rest = F.ceil(F.greatest(a, b) * percent / 100) - 1
+    return (100 + percent) * (shared + rest) >= percent * (F.col(a) + F.col(b))
 
 
 def _incidence(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -145,8 +153,8 @@ def _links(docs: DataFrame, cells: DataFrame, words: int, percent: int, folder:
     """The cells (a, b) whose Jaccard similarity is at least ``percent``."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
-            rows = [pa.array(batch.column(c).to_pylist(), pa.list_(pa.int64())) if batch.column(c).offset else batch.column(c) for c in ("row_a", "row_b")]
+        for batch in batches:
+            rows = [batch.column("row_a"), batch.column("row_b")]
             shared = block_overlaps(*rows)
             union = sum(np.diff(r.offsets.to_numpy()) for r in rows) - shared
             yield batch.select(["a", "b"]).filter(pa.array((100 * shared >= percent * union) & (union > 0)))
@@ -158,7 +166,8 @@ def _links(docs: DataFrame, cells: DataFrame, words: int, percent: int, folder:
     _incidence(docs, wanted, words).write.parquet(f"{folder}/incidence")
     rows = spark.read.schema("doc_id long, row array<long>").parquet(f"{folder}/incidence")
     paired = cells.join(rows.toDF("a", "row_a"), "a").join(rows.toDF("b", "row_b"), "b")
-    paired.select("a", "b", "row_a", "row_b").mapInArrow(multiply, "a long, b long").write.parquet(f"{folder}/links")
+    with settings(spark, {ROWS_PER_BATCH: BLOCK_CELLS}):
+        paired.select("a", "b", "row_a", "row_b").mapInArrow(multiply, "a long, b long").write.parquet(f"{folder}/links")
     return spark.read.schema("a long, b long").parquet(f"{folder}/links")
 
 
@@ -173,7 +182,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     folder = new_work_folder(spark, "ngram-join")
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     described = _describe(docs, words)
-    described.write.parquet(f"{folder}/described")
+    described.write.option("compression", "zstd").parquet(f"{folder}/described")
     described = spark.read.schema(described.schema).parquet(f"{folder}/described")
     sets = described.where("part is null").select("doc_id", "n_shingles", "low", "high")
     counts = _add_counts(described.where("part is not null"))
@@ -188,23 +197,27 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     first = F.min(F.struct("doc_id", "n_shingles")).alias("first")
     heads = rare.groupBy("shingle").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = rare.join(heads.select("shingle", "n", F.col("first.doc_id").alias("head"), F.col("first.n_shingles").alias("head_size")), "shingle")
-    shared.where("doc_id <> head").write.parquet(f"{folder}/shared")
+    shared.write.parquet(f"{folder}/shared")
     shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared")
 
-    cells = shared.where(_sizes_allow(percent, "n_shingles", "head_size")).select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    # Counts with a shingle's first document may miss shingles that have another first one; such pairs wait.
+    count = F.count(F.lit(1)).alias("shared")
+    cells = shared.where("doc_id <> head").groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"), "head_size", "n_shingles").agg(count)
+    cells = cells.where(_may_reach(percent, F.col("shared"), "head_size", "n_shingles")).select("a", "b")
     links = links.unionByName(_links(docs, cells, words, percent, f"{folder}/heads"))
     links.write.parquet(f"{folder}/links")
     links = spark.read.schema("a long, b long").parquet(f"{folder}/links")
     components = connected_components(links, f"{folder}/components")
 
     # What is left: documents that share a rare shingle but lie in different components so far.
-    placed = shared.where("n > 2").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = shared.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select("shingle", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_rows = placed.join(mixed.select("shingle"), "shingle", "left_semi")
     left, right = (open_rows.toDF("shingle", side, f"size_{side}", f"component_{side}") for side in "ab")
-    cells = left.join(right, "shingle").where("component_a < component_b").where(_sizes_allow(percent, "size_a", "size_b"))
-    cells = cells.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = left.join(right, "shingle").where("component_a < component_b")
+    cells = pairs.groupBy("a", "b", "size_a", "size_b").agg(count)
+    cells = cells.where(_may_reach(percent, F.col("shared"), "size_a", "size_b")).select("a", "b")
     more = _links(docs, cells, words, percent, f"{folder}/rest")
     components = connected_components(links.unionByName(more), f"{folder}/all-components")
     found = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
