@@ -11,9 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.llm import decontaminate, exact_dedup, ngram_join, packing, quality, token_files
+from campuslake.llm import decontaminate, exact_dedup, html_text, language_model, ngram_join, packing, quality, token_files, url_filter, warc
+from campuslake.llm.url_filter import Rule
+from campuslake.session import new_work_folder
 from campuslake.sources.extracts import read_table
 
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
 
 def tokenizer_text(name: str, tokenizers: str | None = None) -> str:
     """A tokenizer's JSON, read here so that executors need no copy of the file."""
@@ -62,3 +72,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     forest = quality.fit_quality(docs, labels.where(remainder("doc_id", 4) != 2))
     scored = quality.score_quality(docs.select("doc_id", "text"), forest)
     return scored.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = remainder("doc_id", 10) == 0
+    scores = language_model.score_texts(docs, ~held_out, language_model.file_blocks())
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, equal payloads once, and report what reading them back gives."""
+    files = warc.write_archives(read_table(spark, folder, "pages"), new_work_folder(spark, "warc"))
+    return warc.resolve_revisits(warc.read_archives(files, with_payload=False))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or else by the model learned from ruled URLs."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page without what surrounds it."""
+    pages = read_table(spark, folder, "pages")
+    return html_text.extract_text(pages, html_text.fit_pages(pages)).withColumn("n_chars", F.length("text").cast("long"))
