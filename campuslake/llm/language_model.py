@@ -5,12 +5,14 @@ training is an arc, and each state has a failure arc to the root, which knows ev
 scored in one walk from left to right that carries the state.
 
 The automaton of a whole corpus fits no single task. Texts are scored in blocks, and each block is sent
-just the counts of its own words and pairs. What occurs in one block only is never sent: the block counts it.
+just the corpus counts of its own words and pairs, in the ascending order of their keys. The keys themselves
+travel once: the block finds the same keys in the same order when it reads its texts again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campuslake.llm.settings import ROWS_PER_BATCH, settings
 from campuslake.llm.words import chain, distinct_values, hash_words, text_slices
 from campuslake.session import new_work_folder
 
@@ -29,7 +32,8 @@ ADDED = 0.1
 END = np.uint64(0x5DEECE66D1234567)
 PAIR = np.uint64(1)  # lowest bit of a key: 0 for words, 1 for pairs
 #: Text bytes counted together before their counts are passed on.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 64 << 20
+ANSWERS = "bucket long, block long, counts binary, words long, tokens long"
 
 
 class Tokens(NamedTuple):
@@ -63,14 +67,25 @@ def _keys(found: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _own_counts(texts: pa.Array | pa.ChunkedArray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of some texts, and how often each occurs in the texts to learn from."""
+    """Distinct keys of some texts, ascending, and how often each occurs in the texts to learn from."""
     keys, text = _keys(tokens(texts))
     distinct, _, place = distinct_values(keys)
     return distinct, np.bincount(place, learned[text], len(distinct)).astype(np.int64)
 
 
-def _count(texts: DataFrame) -> DataFrame:
-    """(key, block, n) for every block's words and pairs."""
+def pack(values: np.ndarray) -> bytes:
+    """Values by byte place: all lowest bytes, then the next, so that high bytes of small values compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(content: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(content, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
+def _count(texts: DataFrame, buckets: int) -> DataFrame:
+    """Every block's distinct keys and their counts, one row for each of ``buckets`` equal ranges of keys."""
+    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[pa.RecordBatch]] = {}
@@ -80,10 +95,13 @@ def _count(texts: DataFrame) -> DataFrame:
             for block, parts in held.items():
                 own = pa.Table.from_batches(parts)
                 keys, n = _own_counts(own["text"], own["learned"].to_numpy().astype(float))
-                for i in range(0, len(keys), 1 << 18):
-                    part = keys[i : i + (1 << 18)]
-                    columns = [pa.array(part.view(np.int64)), pa.array(np.full(len(part), block)), pa.array(n[i : i + (1 << 18)])]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "block", "n"])
+                cuts = np.searchsorted(keys, edges)
+                rows = [
+                    {"bucket": i, "block": block, "keys": pack(np.diff(k, prepend=np.uint64(0))), "counts": pack(c.astype(np.uint32))}
+                    for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(n, cuts), strict=True))
+                    if len(k)
+                ]
+                yield pa.RecordBatch.from_pylist(rows)
 
         for batch in batches:
             for block in pc.unique(batch.column("block")).to_pylist():
@@ -95,27 +113,35 @@ def _count(texts: DataFrame) -> DataFrame:
                 size = 0
         yield from counted()
 
-    return texts.select("text", "learned", "block").mapInArrow(count, "key long, block long, n long")
+    return texts.select("text", "learned", "block").mapInArrow(count, "bucket long, block long, keys binary, counts binary")
+
+
+def _answers(bucket: int, rows: list[dict]) -> Iterator[dict]:
+    """Corpus counts of one range of keys: a row for each block that asked, and one with sums over words."""
+    keys = [np.cumsum(unpack(row["keys"], np.uint64)) for row in rows]
+    distinct, _, place = distinct_values(np.concatenate(keys))
+    total = np.bincount(place, np.concatenate([unpack(row["counts"], np.uint32) for row in rows]), len(distinct)).astype(np.int64)
+    word = (distinct & PAIR) == 0
+    yield {"bucket": bucket, "words": int((total[word] > 0).sum()), "tokens": int(total[word].sum())}
+    asked: dict[int, list[np.ndarray]] = {}
+    for row, own in zip(rows, np.split(place, np.cumsum([len(k) for k in keys])[:-1]), strict=True):
+        asked.setdefault(row["block"], []).append(own)
+    for block, parts in asked.items():
+        own = parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts))
+        yield {"bucket": bucket, "block": block, "counts": pack(total[own])}
 
 
 def _total(counts: DataFrame) -> DataFrame:
-    """For keys of several blocks, (block, key, n) with the corpus count; and sums over words, without a block."""
+    """The answers of all ranges of keys."""
+    fields = {"bucket": pa.int64(), "block": pa.int64(), "counts": pa.binary(), "words": pa.int64(), "tokens": pa.int64()}
+    arrow_schema = pa.schema(list(fields.items()))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[batch.column(c).to_numpy() for c in ("key", "block", "n")] for batch in batches]
-        if not parts:
-            return
-        key, block, n = (np.concatenate(column) for column in zip(*parts, strict=True))
-        distinct, _, place = distinct_values(key)
-        count = np.bincount(place, n, len(distinct)).astype(np.int64)
-        word = (distinct & 1) == 0
-        sums = {"block": pa.nulls(1, pa.int64()), "key": [int((count[word] > 0).sum())], "n": [int(count[word].sum())]}
-        yield pa.RecordBatch.from_pydict(sums)
-        several = (np.bincount(place)[place] > 1) & (count[place] > 0)
-        columns = [pa.array(c[several]) for c in (block, key, count[place])]
-        yield from pa.Table.from_arrays(columns, ["block", "key", "n"]).to_batches(1 << 18)
-
-    return counts.repartition("key").mapInArrow(total, "block long, key long, n long")
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for bucket, own in groupby(rows, key=lambda row: row["bucket"]):
+            yield pa.RecordBatch.from_pylist(list(_answers(bucket, list(own))), arrow_schema)
+
+    return counts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(total, ANSWERS)
 
 
 class Automaton(NamedTuple):
@@ -149,17 +175,16 @@ def walk(automaton: Automaton, words: list[int], pairs: list[int]) -> float:
 
 
 def _score_block(texts: pa.Table, counts: pa.Table, total: int, distinct: int) -> pa.Table:
-    keys, n = _own_counts(texts["text"], texts["learned"].to_numpy().astype(float))
-    at = np.searchsorted(keys, counts["key"].to_numpy().view(np.uint64))
-    n[at] = counts["n"].to_numpy()
     found = tokens(texts["text"])
-    word, pair = np.searchsorted(keys, found.word), np.searchsorted(keys, found.pair)
-    inner = np.ones(len(word), bool)
     starts = np.cumsum(found.size) - found.size
-    inner[starts] = False
-    pair[starts] = 0
+    where = np.delete(np.arange(len(found.word)), starts)
+    keys, _, place = distinct_values(_keys(found)[0])
+    word, pair = place[: len(found.word)], np.zeros(len(found.word), np.int64)
+    pair[where] = place[len(found.word) :]
+    n = np.concatenate([unpack(part, np.int64) for part in counts.sort_by("bucket")["counts"].to_pylist()])
+    if len(n) != len(keys):
+        raise ValueError("the block column gave other blocks when the texts were read again")
     first, second = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-    where = np.flatnonzero(inner)
     first[pair[where]], second[pair[where]] = word[where - 1], word[where]
     automaton = build_automaton(n, n, first, second, total, distinct)
     scores = [walk(automaton, word[s : s + k].tolist(), pair[s : s + k].tolist()) for s, k in zip(starts, found.size, strict=True)]
@@ -169,7 +194,7 @@ def _score_block(texts: pa.Table, counts: pa.Table, total: int, distinct: int) -
     return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def file_blocks(per_split: int = 4) -> Column:
+def file_blocks(per_split: int = 3) -> Column:
     """A block column for rows read from files: ``per_split`` blocks for every file split."""
     return F.xxhash64(F.input_file_name(), F.input_file_block_start(), F.pmod(F.hash("doc_id"), F.lit(per_split)))
 
@@ -184,14 +209,17 @@ def score_texts(docs: DataFrame, learned: Column, block: Column) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_folder(spark, "language-model")
     texts = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).cast("int").alias("learned"), block.alias("block"))
-    _total(_count(texts)).write.parquet(f"{folder}/counts")
-    counts = spark.read.schema("block long, key long, n long").parquet(f"{folder}/counts")
-    sums = counts.where("block is null").agg(F.sum("n").alias("total"), F.sum("key").alias("distinct")).first()
-    total, distinct = sums.total or 0, sums.distinct or 0
+    # As many ranges of keys as parts of the input: a range's keys fit a task however large the corpus is.
+    buckets = max(1, texts.rdd.getNumPartitions())
+    with settings(spark, {ROWS_PER_BATCH: "64"}):
+        _total(_count(texts, buckets)).write.parquet(f"{folder}/answers")
+    answers = spark.read.schema(ANSWERS).parquet(f"{folder}/answers")
+    sums = answers.where("block is null").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
+    total, distinct = sums.tokens or 0, sums.words or 0
 
     def score(own: pa.Table, sent: pa.Table) -> pa.Table:
         return _score_block(own, sent, total, distinct)
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    sent = counts.where("block is not null").groupBy("block")
+    sent = answers.where("block is not null").select("block", "bucket", "counts").groupBy("block")
     return texts.groupBy("block").cogroup(sent).applyInArrow(score, schema)
