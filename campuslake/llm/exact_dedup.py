@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from campuslake.llm.settings import settings
 from campuslake.session import new_work_folder
 
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would otherwise each reserve megabytes in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -40,7 +43,7 @@ def _best(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _stream_state(arrivals: str, schema, folder: str, files_per_batch: int, spark) -> DataFrame:
     """Run the arrivals through keyed state; each digest's latest state."""
-    with settings(spark, {STATE_SETTING: STATE_ON_DISK}):
+    with settings(spark, STATE_ON_DISK):
         rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
         query = (
             _best(rows, "digest")

@@ -140,6 +140,10 @@ def describe(elements: list[Element]) -> np.ndarray:
         article_above[i] = article or (i > 0 and article_above[up])
         rows.append(
             (
+                other_above[i],  # attributes come first: of equally good splits the first is taken
+                article_above[i],
+                other,
+                article,
                 math.log1p(text[i]),
                 own[i] / (text[i] + 1),
                 links[i] / (text[i] + 1),
@@ -150,10 +154,6 @@ def describe(elements: list[Element]) -> np.ndarray:
                 e.depth,
                 siblings[up],
                 seen[up] / (siblings[up] + 1),
-                other,
-                article,
-                other_above[i],
-                article_above[i],
             )
         )
     return np.array(rows, float)

@@ -145,32 +145,31 @@ def _total(counts: DataFrame) -> DataFrame:
 
 
 class Automaton(NamedTuple):
-    """Log10 weights; ``arc`` is NaN for pairs that have no arc."""
+    """Log10 weights by key; ``arc`` is NaN for pairs that have no arc."""
 
-    root: list[float]  # of each word
-    failure: list[float]  # from each word's state to the root
-    arc: list[float]  # of each pair
+    root: np.ndarray  # of each word
+    failure: np.ndarray  # from each word's state to the root
+    arc: np.ndarray  # of each pair
 
 
-def build_automaton(word_count: np.ndarray, pair_count: np.ndarray, first: np.ndarray, second: np.ndarray, total: int, distinct: int) -> Automaton:
-    """Weights from corpus counts; ``first`` and ``second`` are the words of each pair."""
-    root = (word_count + ADDED) / (total + ADDED * (distinct + 1))
-    arc = (pair_count + PRIOR * root[second]) / (word_count[first] + PRIOR)
-    weights = np.log10(root), np.log10(PRIOR / (word_count + PRIOR)), np.where(pair_count > 0, np.log10(arc), np.nan)
-    return Automaton(*(w.tolist() for w in weights))
+def build_automaton(count: np.ndarray, first: np.ndarray, second: np.ndarray, total: int, distinct: int) -> Automaton:
+    """Weights from corpus counts of words and pairs; ``first`` and ``second`` are the words of each pair."""
+    root = (count + ADDED) / (total + ADDED * (distinct + 1))
+    arc = (count + PRIOR * root[second]) / (count[first] + PRIOR)
+    return Automaton(np.log10(root), np.log10(PRIOR / (count + PRIOR)), np.where(count > 0, np.log10(arc), np.nan))
 
 
-def walk(automaton: Automaton, words: list[int], pairs: list[int]) -> float:
-    """Log10 probability of a text, from the root; ``pairs[i]`` ends at ``words[i]``."""
-    root, failure, arc = automaton
-    score, state = root[words[0]], words[0]
-    for word, pair in zip(words[1:], pairs[1:], strict=True):
-        weight = arc[pair]
+def walk(automaton: Automaton, words: np.ndarray, pairs: np.ndarray) -> float:
+    """Log10 probability of a text, from left to right; ``pairs[i]`` ends at ``words[i]``."""
+    root, failure, arc = automaton.root[words].tolist(), automaton.failure[words].tolist(), automaton.arc[pairs].tolist()
+    score, state = root[0], 0
+    for here in range(1, len(root)):
+        weight = arc[here]
         if weight == weight:
             score += weight
         else:  # no arc: fall back to the root, which has one for every word
-            score += failure[state] + root[word]
-        state = word
+            score += failure[state] + root[here]
+        state = here
     return score
 
 
@@ -186,15 +185,15 @@ def _score_block(texts: pa.Table, counts: pa.Table, total: int, distinct: int) -
         raise ValueError("the block column gave other blocks when the texts were read again")
     first, second = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
     first[pair[where]], second[pair[where]] = word[where - 1], word[where]
-    automaton = build_automaton(n, n, first, second, total, distinct)
-    scores = [walk(automaton, word[s : s + k].tolist(), pair[s : s + k].tolist()) for s, k in zip(starts, found.size, strict=True)]
-    base = np.bincount(found.text, np.array(automaton.root)[word], len(found.size))
+    automaton = build_automaton(n, first, second, total, distinct)
+    scores = [walk(automaton, word[s : s + k], pair[s : s + k]) for s, k in zip(starts, found.size, strict=True)]
+    base = np.bincount(found.text, automaton.root[word], len(found.size))
     known = np.bincount(found.text, n[word] > 0, len(found.size)).astype(np.int64)
     columns = [texts["doc_id"], pa.array(found.size), pa.array(known), pa.array(np.full(len(base), total)), pa.array(base), pa.array(scores, pa.float64())]
     return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def file_blocks(per_split: int = 3) -> Column:
+def file_blocks(per_split: int = 8) -> Column:
     """A block column for rows read from files: ``per_split`` blocks for every file split."""
     return F.xxhash64(F.input_file_name(), F.input_file_block_start(), F.pmod(F.hash("doc_id"), F.lit(per_split)))
 

@@ -32,6 +32,7 @@ BYTE_CLASS[[9, 10, 11, 12, 13, 32]] = 4
 BYTE_CLASS[[33, 39, 44, 46, 63]] = 5
 BYTE_CLASS[128:] = 7
 CLASSES = 8
+STATISTICS = 14 + CLASSES
 
 
 def _repeat_share(text: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
@@ -83,7 +84,7 @@ def text_statistics(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
                 ]
             )
         )
-    return np.concatenate(rows) if rows else np.empty((0, 12 + 2 + CLASSES))
+    return np.concatenate(rows) if rows else np.empty((0, STATISTICS))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Forest:
@@ -111,7 +112,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
         .mapInArrow(statistics, "label double, x array<double>")
         .toArrow()
     )
-    x = np.array(rows.column("x").to_pylist(), dtype=float).reshape(len(rows), -1)
+    x = np.array(rows.column("x").to_pylist(), dtype=float).reshape(-1, STATISTICS)
     y = rows.column("label").to_numpy()
     order = np.lexsort((*x.T, y))  # the fit must not depend on the order in which tasks end
     return fit_forest(x[order], y[order])
