@@ -62,7 +62,7 @@ def fit_forest(
             g_all, h_all, rows_all = g[:, :, -1:], h[:, :, -1:], rows[:, :, -1:]
             gain = g**2 / (h + ridge) + (g_all - g) ** 2 / (h_all - h + ridge) - g_all**2 / (h_all + ridge)
             gain[(rows < least_rows) | (rows_all - rows < least_rows)] = 0
-            best = gain.reshape(count, -1).argmax(axis=1)
+            best = gain.reshape(count, -1).round(6).argmax(axis=1)  # of equally good splits, the first feature's
             for k in range(count):
                 f, b = divmod(int(best[k]), bins)
                 if gain[k, f, b] > 1e-9 and b < len(edges[f]):
