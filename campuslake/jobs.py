@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from campuslake.ml import models
 from campuslake.plans import analytics, batch_prefix, incremental, loads, maintenance, quality, reports
-from campuslake.schema import ADMISSIONS, COMPLETION, DIMENSION, FINANCIAL, REJECTS, SCORECARD_INFO
+from campuslake.schema import (
+    ADMISSIONS,
+    COMPLETION,
+    DIMENSION,
+    FACTS,
+    FINANCIAL,
+    REJECTS,
+    SCORECARD_INFO,
+    TABLES_BY_NAME,
+    TableSpec,
+)
 from campuslake.session import new_work_folder
 from campuslake.sources import csv_inbox
 from campuslake.sources.extracts import extract_rows, read_table
@@ -35,11 +45,14 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def seeded_warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None) -> Warehouse:
-    """A fresh warehouse holding copies of the stored tables found in ``folder``."""
-    wh = Warehouse(spark, new_work_folder(spark, "warehouse"))
-    for name in tables or list(STORED):
-        wh.write(name, _t(spark, folder, STORED[name]))
+def seeded_warehouse(spark: SparkSession, folder: str, tables: list[str] | None = None,
+                     root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``, or a fresh one; tables it lacks are copied from those stored in ``folder``."""
+    wh = Warehouse(spark, root or new_work_folder(spark, "warehouse"))
+    with wh.transaction():
+        for name in tables or list(STORED):
+            if not wh.exists(name):
+                wh.write(name, _t(spark, folder, STORED[name]))
     return wh
 
 
@@ -49,9 +62,10 @@ def _directory_loaded(spark: SparkSession, folder: str, tables: list[str] | None
     return wh, counts
 
 
-def _scorecard_loaded(spark: SparkSession, folder: str) -> tuple[Warehouse, list]:
-    wh, dim_counts = _directory_loaded(spark, folder)
-    counts = loads.load_scorecard(wh, _t(spark, folder, "scorecard_extract"), _t(spark, folder, "extract_manifest"))
+def _scorecard_loaded(spark: SparkSession, folder: str, facts: tuple[TableSpec, ...] = FACTS) -> tuple[Warehouse, list]:
+    """Both loads, writing the dimension and the fact tables ``facts``."""
+    wh, _ = _directory_loaded(spark, folder, [DIMENSION.name, *[spec.name for spec in facts]])
+    counts = loads.load_scorecard(wh, _t(spark, folder, "scorecard_extract"), _t(spark, folder, "extract_manifest"), facts)
     return wh, counts
 
 
@@ -70,7 +84,7 @@ def load_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    wh, _ = _scorecard_loaded(spark, folder)
+    wh, _ = _scorecard_loaded(spark, folder, (TABLES_BY_NAME[name],))
     return wh.read(name)
 
 
@@ -92,7 +106,7 @@ def completion_loaded(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The rejects table after one directory load and one scorecard load."""
-    wh, _ = _scorecard_loaded(spark, folder)
+    wh, _ = _scorecard_loaded(spark, folder, ())
     return wh.read(REJECTS.name).select("table_name", "source_file", "row_no", "unitid", "rule")
 
 
@@ -302,16 +316,25 @@ def inbox_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 def load_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw inbox files on top of the tables left by the directory and scorecard loads."""
     wh, _ = _scorecard_loaded(spark, folder)
-    inbox = _t(spark, folder, "csv_inbox")
+    return load_raw_files(wh, _t(spark, folder, "csv_inbox"))
+
+
+def load_raw_files(wh: Warehouse, inbox: DataFrame) -> DataFrame:
+    """Check every file's header, record the files that lack a column, and load the others."""
+    spark = wh.spark
+    incremental.record_unusable(wh, csv_inbox.inbox_schema_check(inbox))
     manifest = inbox.select("file_name", "family", "arrived_at")
     directory = loads.load_directory(wh, csv_inbox.parse_inbox(inbox, "directory"), manifest)
     scorecard = loads.load_scorecard(wh, csv_inbox.parse_inbox(inbox, "scorecard"), manifest)
     return loads.summary_frame(spark, [directory, *scorecard])
 
 
-def load_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load each manifest file once, in arrival order, into a copy of the stored warehouse."""
-    wh = seeded_warehouse(spark, folder)
+def load_new_files(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load each manifest file once, in arrival order, into a copy of the stored warehouse.
+
+    ``warehouse`` names a lasting one: a later call loads only the files that it has not recorded.
+    """
+    wh = seeded_warehouse(spark, folder, root=warehouse)
     return incremental.load_new_files(wh, _extracts(spark, folder), _t(spark, folder, "extract_manifest"))
 
 

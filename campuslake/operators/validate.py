@@ -57,10 +57,11 @@ def typed_value(f: Field, raw: Column) -> tuple[Column, list[tuple[Column, str]]
     if f.codes is not None:
         rules.append((~value.isin(*f.codes), f"enum:{f.name}"))
     if f.lo is not None:
-        rules.append((value < f.lo, f"range:{f.name}"))
+        rules.append((parsed < f.lo, f"range:{f.name}"))
     if f.hi is not None:
-        rules.append((value > f.hi, f"range:{f.name}"))
-    return value.cast(f.dtype), rules
+        rules.append((parsed > f.hi, f"range:{f.name}"))
+    # A value that breaks a rule may not fit the stored type; its row is rejected, not the load.
+    return value.try_cast(f.dtype), rules
 
 
 def violations(rules: list[tuple[Column, str]]) -> Column:

@@ -84,19 +84,21 @@ def load_directory(wh: Warehouse, extract: DataFrame, manifest: DataFrame) -> Ta
 
 
 def apply_directory(wh: Warehouse, checked: DataFrame) -> TableCounts:
-    """Write rejects and upsert the dimension from checked directory rows."""
-    write_rejects(wh, rejects(checked, DIMENSION.name))
-    winners = directory_winners(checked)
-    wh.write(DIMENSION.name, upsert(wh.read(DIMENSION.name), winners, list(DIMENSION.key)))
+    """Write rejects and upsert the dimension from checked directory rows, in one transaction."""
+    winners, staging = wh.stage(directory_winners(checked))
+    with wh.transaction():
+        write_rejects(wh, rejects(checked, DIMENSION.name))
+        wh.write(DIMENSION.name, upsert(wh.read(DIMENSION.name), winners, list(DIMENSION.key)))
+    written = winners.count()
+    wh.remove_staging(staging)
     accepted = F.size("violations") == 0
     row = checked.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(~accepted).alias("rejected"),
         F.count_if(accepted).alias("accepted"),
-        F.count_distinct(F.when(accepted, F.col("unitid"))).alias("written"),
     ).first()
-    return TableCounts(DIMENSION.name, row["read"], 0, row["rejected"], row["accepted"] - row["written"],
-                       row["written"], wh.count(DIMENSION.name))
+    return TableCounts(DIMENSION.name, row["read"], 0, row["rejected"], row["accepted"] - written,
+                       written, wh.count(DIMENSION.name))
 
 
 # -- scorecard -------------------------------------------------------------------------------
@@ -139,34 +141,41 @@ def fact_rejects(checked: DataFrame) -> DataFrame:
     return out
 
 
-def load_scorecard(wh: Warehouse, extract: DataFrame, manifest: DataFrame) -> list[TableCounts]:
-    """Load scorecard extract rows into the four fact tables, judged against the stored dimension."""
+def load_scorecard(wh: Warehouse, extract: DataFrame, manifest: DataFrame,
+                   facts: tuple[TableSpec, ...] = FACTS) -> list[TableCounts]:
+    """Load scorecard extract rows into the fact tables ``facts``, judged against the stored dimension.
+
+    Rejects are recorded for all four tables.
+    """
     rows = extract_rows(extract, manifest, "scorecard")
     checked, staging = wh.stage(check_scorecard(rows, wh.read(DIMENSION.name)))
-    counts = apply_scorecard(wh, checked)
+    counts = apply_scorecard(wh, checked, facts)
     wh.remove_staging(staging)
     return counts
 
 
-def apply_scorecard(wh: Warehouse, checked: DataFrame) -> list[TableCounts]:
-    """Write rejects and upsert the four fact tables from checked scorecard rows."""
-    write_rejects(wh, fact_rejects(checked))
-    for spec in FACTS:
-        winners = fact_winners(checked, spec)
-        wh.replace_partitions(spec.name, upsert_partitions(wh.read(spec.name), winners, list(spec.key), "year"))
+def apply_scorecard(wh: Warehouse, checked: DataFrame, facts: tuple[TableSpec, ...] = FACTS) -> list[TableCounts]:
+    """Write rejects and upsert the fact tables from checked scorecard rows, in one transaction."""
+    written = {}
+    with wh.transaction():
+        write_rejects(wh, fact_rejects(checked))
+        for spec in facts:
+            winners, staging = wh.stage(fact_winners(checked, spec))
+            wh.replace_partitions(spec.name, upsert_partitions(wh.read(spec.name), winners, list(spec.key), "year"))
+            written[spec.name] = winners.count()
+            wh.remove_staging(staging)
     aggs = [F.count(F.lit(1)).alias("read"), F.count_if(F.col("orphan")).alias("orphans")]
-    for i, spec in enumerate(FACTS):
+    for spec in facts:
         ok = accepted_for(spec)
         aggs += [
-            F.count_if(~F.col("orphan") & ~ok).alias(f"rejected{i}"),
-            F.count_if(ok).alias(f"accepted{i}"),
-            F.count_distinct(F.when(ok, F.struct("unitid", "year"))).alias(f"written{i}"),
+            F.count_if(~F.col("orphan") & ~ok).alias(f"rejected_{spec.name}"),
+            F.count_if(ok).alias(f"accepted_{spec.name}"),
         ]
     row = checked.agg(*aggs).first()
     return [
-        TableCounts(spec.name, row["read"], row["orphans"], row[f"rejected{i}"],
-                    row[f"accepted{i}"] - row[f"written{i}"], row[f"written{i}"], wh.count(spec.name))
-        for i, spec in enumerate(FACTS)
+        TableCounts(spec.name, row["read"], row["orphans"], row[f"rejected_{spec.name}"],
+                    row[f"accepted_{spec.name}"] - written[spec.name], written[spec.name], wh.count(spec.name))
+        for spec in facts
     ]
 
 

@@ -37,29 +37,25 @@ def reset_tables(wh: Warehouse) -> DataFrame:
 def cascade_delete(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """Remove requested institutions from the dimension and all four fact tables.
 
-    Each fact table is rewritten without those institutions; when a year partition would
-    be left empty the whole table is replaced, so the emptied year disappears. Returns
-    rows before, removed and after per table.
+    Only the years in which those institutions report are rewritten; a year left without rows
+    disappears. All tables change together. Returns rows before, removed and after per table.
     """
     removed = requests.select(F.col("unitid").cast("bigint").alias("unitid")).where(
         F.col("unitid").isNotNull()).distinct()
     staged_keys, staging = wh.stage(removed)
     out = []
-    for spec in TABLES:
-        before = wh.count(spec.name)
-        current = wh.read(spec.name)
-        kept = remove_keys(current, staged_keys, ["unitid"])
-        if spec.partition_by:
-            touched = current.join(staged_keys, "unitid", "left_semi").select("year").distinct()
-            emptied = touched.join(kept.select("year").distinct(), "year", "left_anti").count()
-            if emptied:
-                wh.write(spec.name, kept)
+    with wh.transaction():
+        for spec in TABLES:
+            before = wh.count(spec.name)
+            current = wh.read(spec.name)
+            kept = remove_keys(current, staged_keys, ["unitid"])
+            if spec.partition_by:
+                years = [r["year"] for r in current.join(staged_keys, "unitid", "left_semi").select("year").distinct().collect()]
+                wh.replace_partitions(spec.name, kept.where(F.col("year").isin(years)), tuple(f"year={y}" for y in years))
             else:
-                wh.replace_partitions(spec.name, kept.join(touched, "year", "left_semi"))
-        else:
-            wh.write(spec.name, kept)
-        after = wh.count(spec.name)
-        out.append((spec.name, before, before - after, after))
+                wh.write(spec.name, kept)
+            after = wh.count(spec.name)
+            out.append((spec.name, before, before - after, after))
     wh.remove_staging(staging)
     schema = T.StructType([
         T.StructField("table_name", T.StringType()),

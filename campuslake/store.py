@@ -1,17 +1,18 @@
 """Warehouse tables kept as Parquet folders, facts partitioned by year.
 
-Parquet has no MERGE, so an upsert computes the new content of the touched partitions,
-writes it to a staging folder under the shared checkpoint folder, and then overwrites
-exactly those partitions of the table (dynamic partition overwrite). Staging is needed
-because Spark refuses to overwrite a path that the written DataFrame still reads, and it
-also cuts the lineage, so a lost executor is recomputed from the staged files. A
-rewrite that leaves a partition empty replaces the whole table, so the emptied year
-disappears. Writes assume a single writer per table.
+Parquet has no MERGE, so a write puts new data into a version folder of its own and then one
+small commit record, put in place by a rename, names the folders that make up every table. Readers
+see all of a transaction or nothing; a stop at any moment leaves the tables as they were, and the
+unfinished folder is in no record. Replaced folders stay for readers that still use them. An upsert
+rewrites only the partitions it touches. Writes assume a single writer; a second one fails to commit.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,19 +29,59 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.scratch = (scratch or new_work_folder(spark, "staging")).rstrip("/")
         self.specs: dict[str, TableSpec] = {**TABLES_BY_NAME, REJECTS.name: REJECTS}
+        self._pending: dict[str, list[str]] | None = None
 
     # -- paths and files -------------------------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/data/{name}"
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _last_commit(self) -> int:
+        folder, fs = self._fs_path(f"{self.root}/commits")
+        if not fs.exists(folder):
+            return 0
+        return max((int(f.getPath().getName()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()), default=0)
+
+    def _folders(self) -> dict[str, list[str]]:
+        """Folders of each table, relative to the table's own: within a transaction, as it leaves them."""
+        if self._pending is not None:
+            return self._pending
+        last = self._last_commit()
+        if not last:
+            return {}
+        record, fs = self._fs_path(f"{self.root}/commits/{last:012d}")
+        source = fs.open(record)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+        finally:
+            source.close()
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Writes within take effect together at the end, or not at all; an inner transaction joins the outer."""
+        if self._pending is not None:
+            yield
+            return
+        after = self._last_commit() + 1
+        self._pending = dict(self._folders())
+        try:
+            yield
+            unnamed, fs = self._fs_path(f"{self.root}/commits/new-{uuid.uuid4().hex}")
+            out = fs.create(unnamed, False)
+            out.write(bytearray(json.dumps(self._pending).encode()))
+            out.close()
+            record, _ = self._fs_path(f"{self.root}/commits/{after:012d}")
+            if fs.exists(record) or not fs.rename(unnamed, record):
+                raise RuntimeError("another writer has changed the warehouse meanwhile")
+        finally:
+            self._pending = None
+
     def exists(self, name: str) -> bool:
-        p, fs = self._fs_path(self.path(name))
-        return bool(fs.exists(p))
+        return name in self._folders()
 
     def remove_staging(self, path: str) -> None:
         """Remove a staging folder that this object wrote in this run."""
@@ -51,11 +92,15 @@ class Warehouse:
 
     # -- reading -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        spec = self.specs.get(name)
+        spec, base = self.specs.get(name), self.path(name)
+        folders = self._folders()[name]
         if spec is None:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(*[f"{base}/{folder}" for folder in folders])
+        if not folders:
+            return self.spark.createDataFrame([], spec.schema)
         # partition columns come back last; restore the declared order
-        return self.spark.read.schema(spec.schema).parquet(self.path(name)).select(*spec.columns)
+        stored = self.spark.read.schema(spec.schema).option("basePath", base)
+        return stored.parquet(*[f"{base}/{folder}" for folder in folders]).select(*spec.columns)
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -73,40 +118,37 @@ class Warehouse:
             return df
         return df.select(*[F.col(f.name).cast(f.dtype).alias(f.name) for f in spec.fields])
 
+    def _write_version(self, name: str, df: DataFrame) -> list[str]:
+        """Write ``df`` to a new version folder; the folders that hold its partitions."""
+        spec, version = self.specs.get(name), f"version={uuid.uuid4().hex}"
+        parts = spec.partition_cols if spec is not None else []
+        self._ordered(name, df).write.partitionBy(*parts).parquet(f"{self.path(name)}/{version}")
+        folders = [version]
+        for _ in parts:
+            below = []
+            for folder in folders:
+                p, fs = self._fs_path(f"{self.path(name)}/{folder}")
+                below += [f"{folder}/{f.getPath().getName()}" for f in fs.listStatus(p) if f.isDirectory()]
+            folders = below
+        return folders
+
     def create_empty(self, name: str, spec: TableSpec | None = None) -> None:
-        spec = spec or self.specs[name]
-        self.specs[name] = spec
-        empty = self.spark.createDataFrame([], spec.schema)
-        writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if spec.partition_cols:
-            writer = writer.partitionBy(*spec.partition_cols)
-        writer.parquet(self.path(name))
+        self.specs[name] = spec or self.specs[name]
+        with self.transaction():
+            self._pending[name] = []
 
     def write(self, name: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (which may read the table itself)."""
-        df = self._ordered(name, df)
-        staged, staging = self.stage(df) if self.exists(name) else (df, None)
-        spec = self.specs.get(name)
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if spec is not None and spec.partition_cols:
-            writer = writer.partitionBy(*spec.partition_cols)
-        writer.parquet(self.path(name))
-        if staging:
-            self.remove_staging(staging)
-
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Overwrite only the partitions present in ``df``; other partitions stay."""
-        spec = self.specs[name]
-        if not self.exists(name):
-            self.create_empty(name, spec)
-        staged, staging = self.stage(self._ordered(name, df))
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*spec.partition_cols)
-            .parquet(self.path(name))
-        )
-        self.remove_staging(staging)
+        with self.transaction():
+            self._pending[name] = self._write_version(name, df)
+
+    def replace_partitions(self, name: str, df: DataFrame, emptied: tuple[str, ...] = ()) -> None:
+        """Replace only the partitions present in ``df`` and drop ``emptied`` (such as ``year=2019``)."""
+        with self.transaction():
+            new = self._write_version(name, df)
+            replaced = {folder.partition("/")[2] for folder in new}.union(emptied)
+            kept = [folder for folder in self._pending.get(name, []) if folder.partition("/")[2] not in replaced]
+            self._pending[name] = kept + new
 
     def upsert_rows(self, name: str, df: DataFrame, row_key: list[str]) -> None:
         """Add ``df`` to a partitioned table, replacing stored rows with the same ``row_key``.
@@ -123,12 +165,8 @@ class Warehouse:
         kept = current.join(incoming.select(*row_key).distinct(), row_key, "left_anti")
         self.replace_partitions(name, kept.unionByName(incoming))
 
-    def import_tables(self, tables: dict[str, DataFrame]) -> None:
-        """Store given tables (for example an earlier warehouse's export) under their names."""
-        for name, df in tables.items():
-            self.write(name, df)
-
     def reset(self) -> None:
         """Drop the five warehouse tables and create them empty with their declared types."""
-        for spec in TABLES:
-            self.create_empty(spec.name, spec)
+        with self.transaction():
+            for spec in TABLES:
+                self.create_empty(spec.name, spec)

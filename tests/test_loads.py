@@ -1,10 +1,14 @@
 """Load semantics on hand-built extract rows: rules, rejects, last-wins, upserts, orphans, batches."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from campuslake.plans import batch_prefix, loads
-from campuslake.schema import DIMENSION, FINANCIAL, REJECTS
-from tests.helpers import directory_row, empty_warehouse, extract, manifest, scorecard_row
+from campuslake import jobs
+from campuslake.plans import batch_prefix, incremental, loads, maintenance
+from campuslake.schema import DIMENSION, FINANCIAL, REJECTS, REQUIRED_COLUMNS
+from campuslake.sources import csv_inbox
+from campuslake.store import Warehouse
+from tests.helpers import directory_row, empty_warehouse, extract, manifest, scorecard_row, sorted_rows
 
 HD22, HD19 = "in/hd2022.csv", "in/hd2019.csv"
 SC = "in/MERGED2018_19_PP.csv"
@@ -82,3 +86,88 @@ def test_batch_prefix_keeps_rows_before_first_bad_row(spark):
     quarantine = empty_warehouse(spark)
     loads.load_directory(quarantine, extract(spark, "directory", rows), manifest(spark, [(HD22, "directory")]))
     assert quarantine.count(DIMENSION.name) == 1198
+
+
+def test_values_beyond_the_stored_type_reject_their_row_only(spark):
+    wh = empty_warehouse(spark)
+    rows = [directory_row(HD22, 0, "1", cbsatype="99999"), directory_row(HD22, 1, "2")]
+    loads.load_directory(wh, extract(spark, "directory", rows), manifest(spark, [(HD22, "directory")]))
+    scores = [scorecard_row(SC, 0, "2", control="99999"), scorecard_row(SC, 1, "2", cdr3="1.00000001"),
+              scorecard_row(SC, 2, "2", cdr3="1")]
+    loads.load_scorecard(wh, extract(spark, "scorecard", scores), manifest(spark, [(SC, "scorecard")]))
+    rules = {(r.source_file, r.row_no, r.rule) for r in wh.read(REJECTS.name).collect()}
+    assert rules == {(HD22, 0, "enum:cbsatype"), (SC, 0, "enum:control"), (SC, 1, "range:cdr3")}
+    assert [r.unitid for r in wh.read(DIMENSION.name).collect()] == [2]
+    assert wh.read(FINANCIAL.name).first().cdr3 == 1
+
+
+def _tables(wh):
+    return {name: sorted_rows(wh.read(name)) for name in (DIMENSION.name, FINANCIAL.name, REJECTS.name) if wh.exists(name)}
+
+
+def test_a_stop_during_a_load_changes_nothing_and_a_rerun_completes_it(spark, monkeypatch):
+    wh, whole = empty_warehouse(spark), empty_warehouse(spark)
+    files = manifest(spark, [(HD22, "directory"), (SC, "scorecard")])
+    directory = extract(spark, "directory", [directory_row(HD22, 0, "1"), directory_row(HD22, 1, "2", stabbr="XXX")])
+    scores = extract(spark, "scorecard", [scorecard_row(SC, 0, "1"), scorecard_row(SC, 1, "1", cdr3="7")])
+    steps = [(loads.load_directory, directory, DIMENSION.name), (loads.load_scorecard, scores, FINANCIAL.name)]
+    write_version = Warehouse._write_version
+    for load, rows, last in steps:
+        before = _tables(wh)
+
+        def stop_after_writing(self, name, df, last=last):
+            folders = write_version(self, name, df)
+            if name == last:
+                raise KeyboardInterrupt
+            return folders
+
+        monkeypatch.setattr(Warehouse, "_write_version", stop_after_writing)
+        with pytest.raises(KeyboardInterrupt):
+            load(wh, rows, files)
+        monkeypatch.setattr(Warehouse, "_write_version", write_version)
+        assert _tables(Warehouse(spark, wh.root)) == before
+        load(wh, rows, files)
+        load(whole, rows, files)
+        assert _tables(wh) == _tables(whole)
+
+
+def test_deleting_an_institution_drops_its_years_and_keeps_others(spark):
+    wh = empty_warehouse(spark)
+    loads.load_directory(wh, extract(spark, "directory", [directory_row(HD22, i, str(i)) for i in (1, 2)]),
+                         manifest(spark, [(HD22, "directory")]))
+    later = "in/MERGED2019_20_PP.csv"
+    rows = [scorecard_row(SC, 0, "1"), scorecard_row(later, 0, "1"), scorecard_row(later, 1, "2")]
+    loads.load_scorecard(wh, extract(spark, "scorecard", rows), manifest(spark, [(SC, "scorecard"), (later, "scorecard")]))
+    requests = spark.createDataFrame([(1,), (1,), (77,)], "unitid bigint")
+    removed = {r.table_name: (r.rows_before, r.rows_removed, r.rows_after) for r in maintenance.cascade_delete(wh, requests).collect()}
+    assert removed[DIMENSION.name] == (2, 1, 1) and removed[FINANCIAL.name] == (3, 2, 1)
+    assert [(r.unitid, r.year) for r in wh.read(FINANCIAL.name).collect()] == [(2, 2020)]
+
+
+def test_raw_files_of_any_field_length_load_and_unusable_ones_are_recorded(spark):
+    wh = empty_warehouse(spark)
+    header = ",".join(c.upper() for c in REQUIRED_COLUMNS["directory"])
+    values = {"unitid": "5", "instnm": "Long College", "addr": "a" * 200_000, "stabbr": "NY", "cbsatype": "1"}
+    good = header + "\n" + ",".join(values.get(c, "") for c in REQUIRED_COLUMNS["directory"])
+    files = [(f"in/{i}/hd2022.csv", "directory", None, bytearray(body.encode("latin-1")))
+             for i, body in enumerate([good, "UNITID,ADDR\n6,x\n", good.replace("5,", "7,", 1)])]
+    inbox = spark.createDataFrame(files, "file_name string, family string, arrived_at timestamp, body binary").coalesce(1)
+    parsed = csv_inbox.parse_inbox(inbox, "directory")
+    assert parsed.rdd.getNumPartitions() == 3
+    assert {len(r.addr) for r in parsed.collect()} == {200_000}
+    jobs.load_raw_files(wh, inbox)
+    assert {r.unitid for r in wh.read(DIMENSION.name).collect()} == {5, 7}
+    assert [r.file_name for r in wh.read(incremental.UNUSABLE_FILES).collect()] == ["in/1/hd2022.csv"]
+
+
+def test_a_lasting_warehouse_loads_only_new_files(spark):
+    wh = empty_warehouse(spark)
+    rows = extract(spark, "directory", [directory_row(HD22, 0, "1"), directory_row(HD19, 0, "2")])
+    first = incremental.load_new_files(wh, {"directory": rows}, manifest(spark, [(HD22, "directory")]))
+    assert first.count() == 1
+    again = Warehouse(spark, wh.root)
+    loaded_at = {r.file_name: r.loaded_at for r in again.read(incremental.LOAD_LOG.name).collect()}
+    both = incremental.load_new_files(again, {"directory": rows}, manifest(spark, [(HD22, "directory"), (HD19, "directory")]))
+    assert both.count() == 2 and again.count(DIMENSION.name) == 2
+    log = {r.file_name: r.loaded_at for r in again.read(incremental.LOAD_LOG.name).collect()}
+    assert log[HD22] == loaded_at[HD22]
