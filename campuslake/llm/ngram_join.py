@@ -29,6 +29,7 @@ COUNT_BITS = 22
 PART_BITS = 16
 #: Cells of the product computed at once.
 BLOCK_CELLS = "256"
+ID_SLOTS = 1 << 20
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -132,7 +133,11 @@ def _incidence(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 row = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, n), row], ["doc_id", "row"])
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, row array<long>")
+    # A table of hashed ids, of bounded size, keeps most other texts out of the shuffle.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
+    slots = F.broadcast(wanted.select(slot).distinct())
+    near = docs.select("doc_id", "text", slot).join(slots, "slot", "left_semi")
+    return near.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, row array<long>")
 
 
 def block_overlaps(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
@@ -194,15 +199,15 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     _rare_shingles(docs, counts, words, percent).write.parquet(f"{folder}/rare")
     rare = spark.read.schema("shingle long, doc_id long, n_shingles long").parquet(f"{folder}/rare")
-    first = F.min(F.struct("doc_id", "n_shingles")).alias("first")
-    heads = rare.groupBy("shingle").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = rare.join(heads.select("shingle", "n", F.col("first.doc_id").alias("head"), F.col("first.n_shingles").alias("head_size")), "shingle")
+    heads = rare.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = rare.join(heads.select("shingle", "head"), "shingle")
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared")
 
     # Counts with a shingle's first document may miss shingles that have another first one; such pairs wait.
     count = F.count(F.lit(1)).alias("shared")
-    cells = shared.where("doc_id <> head").groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"), "head_size", "n_shingles").agg(count)
+    cells = shared.where("doc_id <> head").groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"), "n_shingles").agg(count)
+    cells = cells.join(sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("head_size")).distinct(), "a")
     cells = cells.where(_may_reach(percent, F.col("shared"), "head_size", "n_shingles")).select("a", "b")
     links = links.unionByName(_links(docs, cells, words, percent, f"{folder}/heads"))
     links.write.parquet(f"{folder}/links")
