@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,8 +39,8 @@ SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 def encode_file(doc_ids: list[int], documents: list[np.ndarray]) -> list[bytes]:
     """The parts of one file; ``documents`` holds each document's ids."""
     ids = np.concatenate([np.empty(0, np.uint32), *documents]).astype(np.uint32)
-    distinct, place, count = np.unique(ids, return_inverse=True, return_counts=True)
-    by_frequency = np.argsort(-count, kind="stable")
+    place, distinct = pd.factorize(ids)
+    by_frequency = np.argsort(-np.bincount(place, minlength=len(distinct)), kind="stable")
     rank = np.empty(len(distinct), np.uint32)
     rank[by_frequency] = np.arange(len(distinct), dtype=np.uint32)
     places = rank[place]
