@@ -378,7 +378,7 @@ def default_rate_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tuition_peer_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Peer clusters of institution-years by tuition, default, admission and completion rates."""
-    rows = models.peer_rows(_stored(spark, folder, FINANCIAL.name), _stored(spark, folder, ADMISSIONS.name),
-                            _stored(spark, folder, COMPLETION.name))
+    """Peer clusters of all institutions by latest tuition, default, admission and completion rates."""
+    facts = [_stored(spark, folder, spec.name) for spec in (FINANCIAL, ADMISSIONS, COMPLETION)]
+    rows = models.peer_rows(_stored(spark, folder, DIMENSION.name), facts)
     return models.peer_clusters(rows, model_path=f"{new_work_folder(spark, 'models')}/peer_clusters")

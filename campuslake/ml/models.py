@@ -67,27 +67,27 @@ def score_default_rate(model: PipelineModel, rows: DataFrame, year: int) -> Data
     return scored.select("unitid", "year", "cdr3", clipped.alias("predicted"))
 
 
-def peer_rows(financial: DataFrame, admissions: DataFrame, completion: DataFrame) -> DataFrame:
-    """Institution-years with tuition, default, admission and completion rates all present."""
-    rows = (
-        financial.select("unitid", "year", "tuitionfee_in", "cdr3")
-        .join(admissions.select("unitid", "year", "adm_rate"), ["unitid", "year"])
-        .join(completion.select("unitid", "year", "c150_4"), ["unitid", "year"])
-    )
-    present = F.lit(True)
-    for c in PEER_FEATURES:
-        present = present & F.col(c).isNotNull()
-    return rows.where(present).select("unitid", "year", *[F.col(c).cast("double").alias(c) for c in PEER_FEATURES])
+def peer_rows(institutions: DataFrame, facts: list[DataFrame]) -> DataFrame:
+    """One row per institution with its latest known value of each peer feature, null where none is known."""
+    measures = None
+    for fact in facts:
+        part = fact.select("unitid", "year", *[F.col(c).cast("double").alias(c) for c in PEER_FEATURES if c in fact.columns])
+        measures = part if measures is None else measures.unionByName(part, allowMissingColumns=True)
+    latest = measures.groupBy("unitid").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("year"))).alias(c) for c in PEER_FEATURES])
+    return institutions.select("unitid").join(latest, "unitid", "left")
 
 
 def peer_clusters(rows: DataFrame, k: int = 6, seed: int = 11, model_path: str | None = None) -> DataFrame:
     """K-means (Lloyd's reassignment to centres) over standardized peer features.
 
-    Returns each row with its ``cluster`` and squared ``distance`` to the centre in
-    standardized units.
+    Missing features count as the median; ``missing`` names them. Returns each row with its ``cluster``
+    and squared ``distance`` to the centre in standardized units.
     """
+    filled = [f"{c}_filled" for c in PEER_FEATURES]
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=PEER_FEATURES, outputCol="raw_features"),
+        Imputer(inputCols=PEER_FEATURES, outputCols=filled, strategy="median"),
+        VectorAssembler(inputCols=filled, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40),
     ])
@@ -101,5 +101,6 @@ def peer_clusters(rows: DataFrame, k: int = 6, seed: int = 11, model_path: str |
     centre = centre_cols[F.col("cluster")]
     dist = F.aggregate(F.sequence(F.lit(0), F.lit(len(PEER_FEATURES) - 1)), F.lit(0.0),
                        lambda acc, i: acc + (vec[i] - centre[i]) * (vec[i] - centre[i]))
-    return out.select("unitid", "year", *PEER_FEATURES, F.col("cluster").cast("int").alias("cluster"),
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in PEER_FEATURES]))
+    return out.select("unitid", *PEER_FEATURES, missing.alias("missing"), F.col("cluster").cast("int").alias("cluster"),
                       dist.alias("distance"), vec.alias("scaled_features"))

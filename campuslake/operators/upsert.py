@@ -1,7 +1,7 @@
 """Key-based upserts and deletes expressed as joins.
 
-An incoming row replaces the stored row of its key whole (nulls included); stored rows
-whose key is not incoming stay as they are.
+An incoming row replaces the stored row of its key (nulls included); stored rows whose key
+is not incoming stay as they are. Columns that the incoming rows lack keep their stored values.
 """
 
 from __future__ import annotations
@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def fill_columns(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
+    """``incoming`` with the columns it lacks taken from the stored row of its key, or null for a new key."""
+    absent = [c for c in current.columns if c not in incoming.columns]
+    if absent:
+        incoming = incoming.join(current.select(*key, *absent), key, "left")
+    return incoming.select(*current.columns)
+
+
 def upsert(current: DataFrame, incoming: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame:
     """``current`` with every key of ``incoming`` replaced by the incoming row."""
     key = list(key)
     kept = current.join(incoming.select(*key), key, "left_anti")
-    return kept.unionByName(incoming.select(*current.columns))
+    return kept.unionByName(fill_columns(current, incoming, key))
 
 
 def upsert_partitions(current: DataFrame, incoming: DataFrame, key: list[str] | tuple[str, ...],
@@ -27,7 +35,7 @@ def upsert_partitions(current: DataFrame, incoming: DataFrame, key: list[str] |
     key = list(key)
     touched = incoming.select(partition_col).distinct()
     kept = current.join(touched, partition_col, "left_semi").join(incoming.select(*key), key, "left_anti")
-    return kept.unionByName(incoming.select(*current.columns))
+    return kept.unionByName(fill_columns(current, incoming, key))
 
 
 def remove_keys(current: DataFrame, keys: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame:

@@ -8,6 +8,7 @@ from campuslake.operators.dedupe import last_wins
 from campuslake.operators.positions import with_positions
 from campuslake.operators.ranking import exact_median, top_k_per_group
 from campuslake.operators.reshape import select_series, unpivot_metrics
+from campuslake.operators.upsert import upsert, upsert_partitions
 
 
 def test_positions_match_a_sorted_enumeration_for_any_block_size(spark):
@@ -43,6 +44,30 @@ def test_exact_median_and_top_k(spark):
     assert sorted((r.g, r.rank, r.v) for r in top.collect()) == [("x", 1, 9), ("x", 2, 7), ("y", 1, 8), ("y", 2, 4)]
 
 
+def test_exact_median_of_very_large_groups_matches_a_plain_sort(spark):
+    rng = random.Random(7)
+    groups = {"odd": [int(rng.lognormvariate(9, 1)) for _ in range(40_001)],
+              "even": [rng.randrange(10**6) for _ in range(30_000)],
+              "equal": [5] * 5_000, None: [4, 1], "one": [3]}
+    rows = [(g, v) for g, values in groups.items() for v in [*values, None]]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, v int").repartition(7)
+    got = {r.g: tuple(r)[1:] for r in exact_median(df, ["g"], "v").collect()}
+    for g, values in groups.items():
+        values, n = sorted(values), len(values)
+        assert got[g] == (n, values[0], values[-1], values[(n - 1) // 2], values[n // 2])
+
+
+def test_upsert_of_some_columns_keeps_the_others(spark):
+    schema = "unitid int, year int, a int, b string, c int"
+    current = spark.createDataFrame([(1, 2020, 1, "x", 5), (2, 2020, 2, "y", 6), (3, 2021, 3, "z", 7)], schema)
+    incoming = spark.createDataFrame([(1, 2020, None, 50), (4, 2020, 9, 90)], "unitid int, year int, a int, c int")
+    changed = [(1, 2020, None, "x", 50), (2, 2020, 2, "y", 6), (4, 2020, 9, None, 90)]
+    key = ["unitid", "year"]
+    assert sorted(map(tuple, upsert(current, incoming, key).collect())) == sorted([*changed, (3, 2021, 3, "z", 7)])
+    assert sorted(map(tuple, upsert_partitions(current, incoming, key, "year").collect())) == changed
+
+
 def test_unpivot_keeps_nulls_and_empty_selection_is_empty(spark):
     df = spark.createDataFrame([(2020, 1.0, None)], "year int, a double, b double")
     long = unpivot_metrics(df, ["year"], ["a", "b"])
