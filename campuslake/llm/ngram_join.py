@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.llm.graph import connected_components
@@ -30,6 +30,7 @@ PART_BITS = 16
 #: Cells of the product computed at once.
 BLOCK_CELLS = "256"
 ID_SLOTS = 1 << 20
+RARE = "shingle long, doc_id long, n_shingles int, rank int"
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -83,7 +84,7 @@ def _add_counts(counts: DataFrame) -> np.ndarray:
 
 
 def _rare_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """(shingle, doc_id, n_shingles) for each document's rarest shingles.
+    """(shingle, doc_id, n_shingles, rank) for each document's rarest shingles, the rarest ranked 1.
 
     Two sets that meet the threshold share at least ``percent`` of either, so the most frequent shingles, one
     less than that many, can be left out. Within a task only the first of equal sets is listed; the others
@@ -106,21 +107,23 @@ def _rare_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: int
                 rarest_first = np.lexsort((counts[found >> np.uint64(64 - COUNT_BITS)], text))  # stable: ties stay in hash order
                 rank = np.arange(len(text)) - (np.cumsum(size) - size)[text]
                 listed = (rank <= size[text] - -(-percent * size[text] // 100)) & fresh[text]
-                text, found = text[listed], found[rarest_first][listed]
-                columns = [pa.array(found.view(np.int64)), pa.array(doc_ids[first + text]), pa.array(size[text])]
-                yield pa.RecordBatch.from_arrays(columns, ["shingle", "doc_id", "n_shingles"])
+                text, found, rank = text[listed], found[rarest_first][listed], rank[listed] + 1
+                columns = [found.view(np.int64), doc_ids[first + text], size[text].astype(np.int32), rank.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shingle", "doc_id", "n_shingles", "rank"])
 
-    return docs.select("doc_id", "text").mapInArrow(list_rare, "shingle long, doc_id long, n_shingles long")
+    return docs.select("doc_id", "text").mapInArrow(list_rare, RARE)
 
 
-def _may_reach(percent: int, shared: Column, a: str, b: str) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` that share so many of their rare shingles can meet the threshold.
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """The cells (a, b) that can meet the threshold, given a row per rare shingle that both documents list.
 
-    In the common order of shingles, one of the two lists of rare shingles ends first. Everything shared up to
-    there is counted in ``shared``, and what that set has left bounds the rest of the overlap.
+    All shingles have one common order. Up to the last one that both list, everything shared is counted, so
+    the rest of the overlap lies behind it in both sets. It also lies behind the list that ends first.
     """
-    rest = F.ceil(F.greatest(a, b) * percent / 100) - 1
-    return (100 + percent) * (shared + rest) >= percent * (F.col(a) + F.col(b))
+    shared, behind = F.count(F.lit(1)), F.least(F.col("size_a") - F.max("rank_a"), F.col("size_b") - F.max("rank_b"))
+    unlisted = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
+    counted = pairs.groupBy("a", "b", "size_a", "size_b").agg((shared + F.least(behind, unlisted)).alias("overlap"))
+    return counted.where((100 + percent) * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
 def _incidence(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -198,17 +201,17 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     links = equal.select(F.col("doc_id").alias("a"), "b").where("a <> b")
 
     _rare_shingles(docs, counts, words, percent).write.parquet(f"{folder}/rare")
-    rare = spark.read.schema("shingle long, doc_id long, n_shingles long").parquet(f"{folder}/rare")
-    heads = rare.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    rare = spark.read.schema(RARE).parquet(f"{folder}/rare")
+    head = F.min(F.struct("doc_id", "n_shingles", "rank")).alias("head")
+    heads = rare.groupBy("shingle").agg(head, F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = rare.join(heads.select("shingle", "head"), "shingle")
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared")
 
     # Counts with a shingle's first document may miss shingles that have another first one; such pairs wait.
-    count = F.count(F.lit(1)).alias("shared")
-    cells = shared.where("doc_id <> head").groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"), "n_shingles").agg(count)
-    cells = cells.join(sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("head_size")).distinct(), "a")
-    cells = cells.where(_may_reach(percent, F.col("shared"), "head_size", "n_shingles")).select("a", "b")
+    listed = ["doc_id", "n_shingles", "rank"]
+    beside_head = shared.where("doc_id <> head.doc_id").select(*(f"head.{c}" for c in listed), *listed)
+    cells = _candidates(beside_head.toDF("a", "size_a", "rank_a", "b", "size_b", "rank_b"), percent)
     links = links.unionByName(_links(docs, cells, words, percent, f"{folder}/heads"))
     links.write.parquet(f"{folder}/links")
     links = spark.read.schema("a long, b long").parquet(f"{folder}/links")
@@ -216,13 +219,12 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # What is left: documents that share a rare shingle but lie in different components so far.
     placed = shared.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("shingle", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    placed = placed.select("shingle", *listed, F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_rows = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    left, right = (open_rows.toDF("shingle", side, f"size_{side}", f"component_{side}") for side in "ab")
+    left, right = (open_rows.toDF("shingle", side, f"size_{side}", f"rank_{side}", f"component_{side}") for side in "ab")
     pairs = left.join(right, "shingle").where("component_a < component_b")
-    cells = pairs.groupBy("a", "b", "size_a", "size_b").agg(count)
-    cells = cells.where(_may_reach(percent, F.col("shared"), "size_a", "size_b")).select("a", "b")
+    cells = _candidates(pairs, percent)
     more = _links(docs, cells, words, percent, f"{folder}/rest")
     components = connected_components(links.unionByName(more), f"{folder}/all-components")
     found = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
