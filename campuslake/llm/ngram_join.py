@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.llm.graph import connected_components
@@ -30,7 +30,7 @@ PART_BITS = 16
 #: Cells of the product computed at once.
 BLOCK_CELLS = "256"
 ID_SLOTS = 1 << 20
-RARE = "shingle long, doc_id long, n_shingles int, rank int"
+RARE = "shingle long, doc_id long, n_shingles long, rank long"
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -108,7 +108,7 @@ def _rare_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: int
                 rank = np.arange(len(text)) - (np.cumsum(size) - size)[text]
                 listed = (rank <= size[text] - -(-percent * size[text] // 100)) & fresh[text]
                 text, found, rank = text[listed], found[rarest_first][listed], rank[listed] + 1
-                columns = [found.view(np.int64), doc_ids[first + text], size[text].astype(np.int32), rank.astype(np.int32)]
+                columns = [found.view(np.int64), doc_ids[first + text], size[text], rank]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["shingle", "doc_id", "n_shingles", "rank"])
 
     return docs.select("doc_id", "text").mapInArrow(list_rare, RARE)
@@ -117,13 +117,19 @@ def _rare_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: int
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """The cells (a, b) that can meet the threshold, given a row per rare shingle that both documents list.
 
-    All shingles have one common order. Up to the last one that both list, everything shared is counted, so
-    the rest of the overlap lies behind it in both sets. It also lies behind the list that ends first.
+    All shingles have one common order, so what two sets share lies before a common shingle in both or behind
+    it in both. That alone rules out most pairs, shingle by shingle. Up to the last shingle that both list,
+    everything shared is counted; the rest also lies behind the list that ends first.
     """
-    shared, behind = F.count(F.lit(1)), F.least(F.col("size_a") - F.max("rank_a"), F.col("size_b") - F.max("rank_b"))
+
+    def reaches(overlap: Column) -> Column:
+        return (100 + percent) * overlap >= percent * (F.col("size_a") + F.col("size_b"))
+
+    behind = F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b"))
+    pairs = pairs.where(reaches(F.least("rank_a", "rank_b") + behind))
     unlisted = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
-    counted = pairs.groupBy("a", "b", "size_a", "size_b").agg((shared + F.least(behind, unlisted)).alias("overlap"))
-    return counted.where((100 + percent) * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    overlap = F.count(F.lit(1)) + F.least(F.min(behind), unlisted)
+    return pairs.groupBy("a", "b", "size_a", "size_b").agg(overlap.alias("overlap")).where(reaches(F.col("overlap"))).select("a", "b")
 
 
 def _incidence(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -200,17 +206,17 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     equal = filled.join(filled.groupBy(*signature).agg(F.min("doc_id").alias("b")), signature)
     links = equal.select(F.col("doc_id").alias("a"), "b").where("a <> b")
 
+    listed = ["doc_id", "n_shingles", "rank"]
     _rare_shingles(docs, counts, words, percent).write.parquet(f"{folder}/rare")
     rare = spark.read.schema(RARE).parquet(f"{folder}/rare")
-    head = F.min(F.struct("doc_id", "n_shingles", "rank")).alias("head")
-    heads = rare.groupBy("shingle").agg(head, F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = rare.join(heads.select("shingle", "head"), "shingle")
+    head = [F.min_by(c, "doc_id").alias(f"head_{c}") for c in listed]
+    heads = rare.groupBy("shingle").agg(*head, F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = rare.join(heads.drop("n"), "shingle")
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared")
 
     # Counts with a shingle's first document may miss shingles that have another first one; such pairs wait.
-    listed = ["doc_id", "n_shingles", "rank"]
-    beside_head = shared.where("doc_id <> head.doc_id").select(*(f"head.{c}" for c in listed), *listed)
+    beside_head = shared.where("doc_id <> head_doc_id").select(*(f"head_{c}" for c in listed), *listed)
     cells = _candidates(beside_head.toDF("a", "size_a", "rank_a", "b", "size_b", "rank_b"), percent)
     links = links.unionByName(_links(docs, cells, words, percent, f"{folder}/heads"))
     links.write.parquet(f"{folder}/links")
