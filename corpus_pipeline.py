@@ -8,7 +8,6 @@ recomputes an earlier one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campuslake.llm import decontaminate, exact_dedup, ngram_join, packing, quality
 from campuslake.llm.jobs import tokenizer_text
