@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campuslake.llm.subword import PieceEncoder
+from campuslake.llm.subword import worker_encoder
 from campuslake.session import new_work_folder
 
 Group = tuple[tuple[int, ...], int]  # lengths in one sequence, number of sequences like it
@@ -113,7 +113,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int)
     """Pieces of at most ``size`` ids; ``part`` and ``nth`` number the pieces of one length within a task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, part = PieceEncoder(tokenizer_json), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
+        encoder, seen, part = worker_encoder(tokenizer_json), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
         end = np.array([end_id], np.uint32)
         for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             rows = []

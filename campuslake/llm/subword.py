@@ -7,6 +7,8 @@ pieces in a row. Pieces are told apart by hash on the Arrow buffers; only distin
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -106,6 +108,12 @@ class PieceEncoder:
         return found
 
 
+@lru_cache(maxsize=2)
+def worker_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps the pieces it knows from task to task."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _gather(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The runs ``values[first : first + size]`` in a row."""
     shift = first - (np.cumsum(size) - size)

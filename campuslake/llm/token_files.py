@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslake.llm.files import new_task_file, read_file, write_file
-from campuslake.llm.subword import PieceEncoder
+from campuslake.llm.subword import worker_encoder
 from campuslake.session import new_work_folder
 
 MAGIC = b"TIDS0001"
@@ -97,7 +97,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     spark = docs.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json)
         part, start, held, doc_ids, documents = TaskContext.get().partitionId(), 0, 0, [], []
 
         def close() -> pa.RecordBatch:
