@@ -65,6 +65,21 @@ def test_leaks_with_other_values(spark, make_docs):
     assert decontaminate.find_leaks(make_docs(texts), benchmark.limit(0)).count() == 0
 
 
+def test_verbatim_leaks_of_any_length_and_content(spark, make_docs):
+    items = [
+        "12 + 7 = 19, 3 + 4 = 7, 20 - 5 = 15, 6 * 7 = 42, 81 / 9 = 9",
+        "What is the capital of France?",
+        "Who wrote Hamlet?",
+        "The Old Man And The Sea By Ernest Hemingway In Nineteen Fifty Two",
+        "?!",
+    ]
+    texts = [f"so {items[0]} and on", f'see: "{items[1]}"', f"answer\u2014{items[1]} \u201c{items[2]}\u201d", f"read {items[3]} today", "what is the capital", "of France? Who wrote"]
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    found = decontaminate.find_leaks(make_docs(texts).coalesce(1), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 2), (3, 3), (4, 4)]
+    assert all(r.matched_words == r.item_words for r in found)
+
+
 def test_archives_survive_records_inside_payloads(spark):
     inner = warc.make_record(77, "http://a/", b"fake", "X", None).decode()
     html = [inner, "é" * 3000, "", None, inner, "x" + inner * 30]
