@@ -7,6 +7,7 @@ along, so a menu's entry cannot stay when the menu goes.
 
 from __future__ import annotations
 
+import bisect
 import html
 import math
 import re
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from campuslake.llm.trees import Forest, fit_forest, predict
 
 #: Pages the trees are fitted on at most.
 MAX_TRAINING_PAGES = 400
+#: Elements of either kind that the trees need; with fewer, the pages' own marks decide alone.
+LEAST_EXAMPLES = 50
 ROWS = 500
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
@@ -36,6 +40,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 ENDS_ITSELF = frozenset("li dt dd tr td th option".split())
 LISTS = frozenset("ul ol dl table menu".split())
+# Their attributes tell what else is on the page ("has-sidebar"), not what they are.
+PAGE_TAGS = frozenset(["html", "body"])
 
 # Tags and attribute words by which pages themselves mark what is and is not the article.
 ARTICLE_TAGS, OTHER_TAGS = frozenset(["article", "main"]), frozenset("nav header footer aside form menu dialog".split())
@@ -45,6 +51,9 @@ OTHER_WORDS = frozenset(
     "sponsored subscribe toolbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+ARTICLE_START = re.compile(rf"<(?:{'|'.join(sorted(ARTICLE_TAGS))})[\s/>]", re.IGNORECASE)
+# One split on the first feature: whether the element or one around it is marked as other than the article.
+UNMARKED_STAYS = Forest(np.array([[0]]), np.array([[0.5]]), np.array([[4.0, -4.0]]), 0.0)
 
 
 class Element:
@@ -102,6 +111,8 @@ def parse(page: str) -> Element:
                 if above.tag == tag:
                     here = above.parent
             words = frozenset(w for found in ATTRIBUTE.findall(match[3]) for w in WORD.findall("".join(found).lower()))
+            if tag in PAGE_TAGS:
+                words = frozenset()
             child = Element(tag, words, here)
             here.parts.append(child)
             if not match[3].endswith("/"):
@@ -197,21 +208,36 @@ def chosen_text(elements: list[Element], keep: np.ndarray) -> str:
 
 
 def fit_pages(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Forest:
-    """Learn from pages that mark their article, at most ``max_pages`` of ``pages`` chosen by hash."""
-    rows = pages.where("html is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    """Learn from at most ``max_pages`` pages, chosen by hash among all that mark their article.
+
+    With no or few examples, everything stays that is not marked as something else.
+    """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen: list[tuple[int, np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for page in batch.column("html").to_pylist():
+            for place, row in sorted(zip(batch.column("place").to_pylist(), range(batch.num_rows), strict=True)):
+                if len(chosen) == max_pages and place >= chosen[-1][0]:
+                    break
+                page = batch.column("html")[row].as_py()
+                if not ARTICLE_START.search(page):  # spares parsing
+                    continue
                 elements = in_order(parse(page))
                 labels = marked_labels(elements)
                 told = ~np.isnan(labels)
                 if (labels == 1).any():
-                    x = describe(elements)[told]
-                    yield pa.RecordBatch.from_pydict({"label": labels[told], "x": pa.array(list(x), pa.list_(pa.float64()))})
-
-    found = pages.select("page_id", "html").join(F.broadcast(rows), "page_id").mapInArrow(examples, "label double, x array<double>").toArrow()
-    x, y = np.array(found.column("x").to_pylist(), float).reshape(-1, 14), found.column("label").to_numpy()
+                    bisect.insort(chosen, (place, labels[told], describe(elements)[told].ravel()), key=lambda example: example[0])
+                    del chosen[max_pages:]
+        if chosen:
+            places, labels, x = zip(*chosen, strict=True)
+            numbers = pa.list_(pa.float64())
+            yield pa.RecordBatch.from_pydict({"place": pa.array(places, pa.int64()), "label": pa.array(labels, numbers), "x": pa.array(x, numbers)})
+
+    rows = pages.where("html is not null").select(F.xxhash64("page_id").alias("place"), "html")
+    found = rows.mapInArrow(examples, "place long, label array<double>, x array<double>").orderBy("place").limit(max_pages).toArrow()
+    x, y = pc.list_flatten(found.column("x")).to_numpy().reshape(-1, 14), pc.list_flatten(found.column("label")).to_numpy()
+    if min(y.sum(), len(y) - y.sum()) < LEAST_EXAMPLES:
+        return UNMARKED_STAYS
     order = np.lexsort((*x.T, y))
     return fit_forest(x[order], y[order], trees=30)
 

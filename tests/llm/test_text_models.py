@@ -116,3 +116,15 @@ def test_article_text_without_what_surrounds_it(spark):
     found = {r.page_id: r.text for r in html_text.extract_text(pages, html_text.fit_pages(pages)).collect()}
     assert found[7] == "Title & more 7 First bold line 7. Second, a longer paragraph of text."
     assert (found[40], found[41], found[42]) == ("", "", "")
+
+
+def test_pages_without_article_tags_keep_their_text(spark):
+    page = "<body class=has-sidebar><div class=menu><a href=/>Home</a></div><div><h1>Title {0}</h1><p>Some text, of page {0}.</p></div><div id=footer>Imprint</div></body>"
+    marked = "<body><nav><a href=/>Home</a></nav><article><p>Some text, of page {0}.</p></article><footer>Imprint</footer></body>"
+    plain = spark.createDataFrame([(i, "u", page.format(i)) for i in range(60)], "page_id long, url string, html string")
+    rare = plain.union(spark.createDataFrame([(i, "u", marked.format(i)) for i in range(60, 90)], plain.schema))
+    for pages in (plain, rare):
+        forest = html_text.fit_pages(pages, max_pages=30)
+        found = {r.page_id: r.text for r in html_text.extract_text(pages, forest).collect()}
+        assert all(found[i] == f"Title {i} Some text, of page {i}." for i in range(60))
+    assert len(forest.leaf) > 1 and found[61] == "Some text, of page 61."
