@@ -32,9 +32,10 @@ ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 
-# Elements without content, with raw content, and within a line of text.
+# Elements without content, with raw content, with content that is no text of the page, and within a line of text.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW = frozenset("script style noscript template textarea title iframe svg select button".split())
+RAW = frozenset("script style textarea title iframe".split())
+DROPPED = frozenset("noscript template svg select button".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # A new one of these ends an open one of the same line.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
@@ -68,6 +69,13 @@ class Element:
         self.links = 0
 
 
+def within(element: Element, tag: str) -> bool:
+    """Whether the element or one around it has this tag."""
+    while element and element.tag != tag:
+        element = element.parent
+    return element is not None
+
+
 def parse(page: str) -> Element:
     """The page's tree; unclosed and stray tags are mended as browsers do."""
     root = here = Element("", frozenset(), None)
@@ -84,6 +92,9 @@ def parse(page: str) -> Element:
         closing, tag = match[1], (match[2] or "").lower()
         if not tag:
             continue
+        empty = match[3].endswith("/")
+        if empty and (tag == "svg" or tag in RAW and within(here, "svg")):
+            continue
         if tag in RAW and not closing:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else size
@@ -94,14 +105,16 @@ def parse(page: str) -> Element:
         elif tag in VOID:
             here.parts.append(" ")
         elif closing:
-            in_link = False
+            in_link = in_link and tag in DROPPED
             above = here
             while above is not root and above.tag != tag:
                 above = above.parent
             if above is not root:
                 here = above.parent
+                if tag in DROPPED:  # only now: one that is never closed would take the text after it along
+                    here.parts.pop()
         else:
-            in_link = False
+            in_link = in_link and tag in DROPPED
             if tag in ENDS_PARAGRAPH and here.tag == "p":
                 here = here.parent
             elif tag in ENDS_ITSELF:
@@ -115,7 +128,7 @@ def parse(page: str) -> Element:
                 words = frozenset()
             child = Element(tag, words, here)
             here.parts.append(child)
-            if not match[3].endswith("/"):
+            if not empty:
                 here = child
     return root
 

@@ -128,3 +128,11 @@ def test_pages_without_article_tags_keep_their_text(spark):
         found = {r.page_id: r.text for r in html_text.extract_text(pages, forest).collect()}
         assert all(found[i] == f"Title {i} Some text, of page {i}." for i in range(60))
     assert len(forest.leaf) > 1 and found[61] == "Some text, of page 61."
+
+
+@pytest.mark.parametrize(
+    "markup", ["<svg width='1'/>", "<svg><title/><text>no</text></svg>", "<button>", "<select>", "<noscript>", "<button><div>no</div></button>", "<select><option>no<option>no</select>"]
+)
+def test_text_after_controls_and_drawings_stays(markup):
+    elements = html_text.in_order(html_text.parse(f"<div><p>One {markup}two.</p><p>Three.</p></div><p>Four.</p>"))
+    assert html_text.chosen_text(elements, np.ones(len(elements))).split() == ["One", "two.", "Three.", "Four."]
