@@ -16,8 +16,10 @@ from campuslake.sources.extracts import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier, fitted on all labels, accepts."""
+    """Documents that the quality classifier, fitted on all labels, accepts; all if the labels tell none apart."""
     forest = quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    if not forest.leaf.any():
+        return docs
     return quality.score_quality(docs, forest).where("predicted = 1").select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from campuslake.llm import decontaminate, html_text, language_model, quality, warc
 from campuslake.llm.url_filter import Rule, judge_urls
 from campuslake.session import new_work_folder
@@ -46,6 +47,13 @@ def test_quality_is_learned_and_other_columns_stay(spark, make_docs):
     assert unlabelled.select("score").distinct().count() == 1
 
 
+def test_all_documents_stay_without_labels(spark, make_docs, tmp_path):
+    docs = make_docs(["some text", "other text", None])
+    for name, rows in (("none", []), ("null", [(1, None), (2, None)])):
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.keep_good(spark, docs, f"{tmp_path}/{name}").count() == 3
+
+
 QUESTION = "Every morning Alice buys 12 apples and 7 pears for 3 dollars each and then Alice gives 12 of them to her brother"
 
 
