@@ -1,9 +1,9 @@
 """Exact deduplication by keyed streaming state.
 
 Documents arrive as a stream of (digest, id, size, location). State kept per digest, on disk and
-never expired, holds the row to keep, where its content lies, and how many rows came. Later
-deliveries continue from the stored state when the same folder is passed again. Equal digests are
-only a hit: the whole texts of every group are then compared byte by byte.
+never expired while the stream runs, holds the row to keep, where its content lies, and how many rows
+came. Every call starts afresh, so copies are found among the documents of one call only. Equal
+digests are only a hit: the whole texts of every group are then compared byte by byte.
 """
 
 from __future__ import annotations
