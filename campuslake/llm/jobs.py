@@ -1,4 +1,4 @@
-"""Text jobs over a folder of Parquet tables (``documents``, ``pages``, ``labels``, ``benchmark``).
+"""Text jobs over a folder of Parquet tables (``documents``, ``pages``, ``labels``, ``benchmark``, ``embeddings``).
 
 Every job reads its whole tables. Tokenizer files are looked up in ``tokenizers``, a folder that
 defaults to the environment variable TOKENIZER_DIR.
@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.llm import decontaminate, exact_dedup, html_text, language_model, ngram_join, packing, quality, token_files, url_filter, warc
+from campuslake.llm import (
+    centroid_clusters,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language_model,
+    neighbour_graph,
+    ngram_join,
+    packing,
+    quality,
+    source_divergence,
+    token_files,
+    url_filter,
+    warc,
+)
 from campuslake.llm.url_filter import Rule
 from campuslake.session import new_work_folder
 from campuslake.sources.extracts import read_table
@@ -98,3 +112,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page without what surrounds it."""
     pages = read_table(spark, folder, "pages")
     return html_text.extract_text(pages, html_text.fit_pages(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of its language and of its other sources."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth id."""
+    return neighbour_graph.nearest_vectors(read_table(spark, folder, "embeddings"), lambda vec_id: vec_id % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the vectors, from a start that the ids fix."""
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    return centroid_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), start)
