@@ -25,7 +25,7 @@ from campuslake.session import new_work_folder
 
 TREES = 6
 #: Vectors sorted into one task of a tree, and vectors compared with each other in it.
-TASK_VECTORS, LEAF_VECTORS = 8192, 1024
+TASK_VECTORS, LEAF_VECTORS = 1 << 15, 1024
 #: Refinement ends when a smaller share of the graph's edges is new.
 SETTLED = 0.25
 EDGES = "node long, neighbour long, distance float"
@@ -109,6 +109,18 @@ def _tree(codes: DataFrame, n: int, seed: int, neighbours: int) -> DataFrame:
     return dealt.select("vec_id", "code").mapInArrow(compare, EDGES)
 
 
+def _first_edges(node: np.ndarray, neighbour: np.ndarray, distance: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Each node's ``count`` nearest neighbours once each; no others of these edges can enter the graph."""
+    order = np.lexsort((distance, neighbour, node))
+    node, neighbour, distance = node[order], neighbour[order], distance[order]
+    once = (np.diff(node, prepend=node[:1] - 1) != 0) | (np.diff(neighbour, prepend=neighbour[:1]) != 0)
+    node, neighbour, distance = node[once], neighbour[once], distance[once]
+    order = np.lexsort((neighbour, distance, node))
+    node, neighbour, distance = node[order], neighbour[order], distance[order]
+    kept = np.arange(len(node)) - np.searchsorted(node, node) < count
+    return node[kept], neighbour[kept], distance[kept]
+
+
 def _neighbours_of_neighbours(graph: DataFrame, codes: DataFrame, neighbours: int) -> DataFrame:
     """Edges between vectors that share a neighbour and are nearer than the farthest one each has so far."""
 
@@ -122,7 +134,7 @@ def _neighbours_of_neighbours(graph: DataFrame, codes: DataFrame, neighbours: in
                 a, b = np.nonzero(distance < reach[start:end, None])
                 found.append((ids[start + a], ids[start + b], distance[a, b]))
             if found:
-                yield _edge_batch(*map(np.concatenate, zip(*found, strict=True)))
+                yield _edge_batch(*_first_edges(*map(np.concatenate, zip(*found, strict=True)), neighbours))
 
     ahead = graph.select(F.col("neighbour").alias("member"), F.col("node").alias("pivot"))
     back = _nearest(graph, "neighbour", ["distance", "node"], neighbours).select(F.col("node").alias("member"), F.col("neighbour").alias("pivot"))
