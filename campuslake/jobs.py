@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.ml import models
-from campuslake.plans import analytics, batch_prefix, incremental, loads, maintenance, quality, reports
+from campuslake.operators.validate import conform
+from campuslake.plans import analytics, batch_prefix, deliveries, incremental, loads, maintenance, quality, report_values, reports
 from campuslake.schema import (
     ADMISSIONS,
     COMPLETION,
@@ -279,6 +280,21 @@ def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return quality.warehouse_integrity(dim, dict(zip(names, facts)))
 
 
+def orphan_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The known institution behind each scorecard row that was dropped for its unitid."""
+    rows = extract_rows(_t(spark, folder, "hd_extract"), _t(spark, folder, "extract_manifest"), "directory")
+    directory = conform(rows, DIMENSION, [*loads.ORDER_COLUMNS, "opeid"])
+    return quality.orphan_recovery(_t(spark, folder, "scorecard_extract"), load_directory(spark, folder), directory)
+
+
+def load_history_rejects_summary(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Rejects of the per-file loads, beside those of the family's file before."""
+    wh = seeded_warehouse(spark, folder, root=warehouse)
+    manifest = _t(spark, folder, "extract_manifest")
+    log = incremental.load_new_files(wh, _extracts(spark, folder), manifest)
+    return quality.rejects_history(wh.read(REJECTS.name), log, manifest)
+
+
 # -- maintenance ------------------------------------------------------------------------------
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,6 +315,39 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.dashboard_refresh(spark, wh, Warehouse(spark, new_work_folder(spark, "dashboard")))
 
 
+def rebuild_warehouse_and_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all extracts into empty tables and store every dashboard report; a row per report value."""
+    wh = Warehouse(spark, new_work_folder(spark, "warehouse"))
+    wh.reset()
+    manifest = _t(spark, folder, "extract_manifest")
+    loads.load_directory(wh, _t(spark, folder, "hd_extract"), manifest)
+    loads.load_scorecard(wh, _t(spark, folder, "scorecard_extract"), manifest)
+    stored = {}
+    with wh.transaction():
+        for name, report in report_values.warehouse_reports(wh).items():
+            wh.write(f"report_{name}", report)
+            stored[name] = wh.read(f"report_{name}")
+    return report_values.report_values(stored)
+
+
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard values that loading the extracts adds, removes or changes."""
+    wh = seeded_warehouse(spark, folder)
+    before = wh.as_of(wh.last_commit())
+    manifest = _t(spark, folder, "extract_manifest")
+    loads.load_directory(wh, _t(spark, folder, "hd_extract"), manifest)
+    loads.load_scorecard(wh, _t(spark, folder, "scorecard_extract"), manifest)
+    old, new = (report_values.report_values(report_values.warehouse_reports(state)) for state in (before, wh))
+    return report_values.changed_values(old, new)
+
+
+def refresh_default_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The financial table after a release of default rates, which leaves its other columns alone."""
+    wh = seeded_warehouse(spark, folder, [DIMENSION.name, FINANCIAL.name])
+    loads.refresh_default_rates(wh, _t(spark, folder, "scorecard_extract"), _t(spark, folder, "extract_manifest"))
+    return wh.read(FINANCIAL.name)
+
+
 # -- raw files and incremental loads ------------------------------------------------------------
 
 def csv_directory_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,6 +387,22 @@ def load_new_files(spark: SparkSession, folder: str, warehouse: str | None = Non
     return incremental.load_new_files(wh, _extracts(spark, folder), _t(spark, folder, "extract_manifest"))
 
 
+def load_deliveries(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the delivered raw files run by run over the stored tables; what became of each file.
+
+    ``warehouse`` names a lasting one: a later call takes only the files that its ledger lacks.
+    """
+    wh = seeded_warehouse(spark, folder, root=warehouse)
+    return deliveries.load_deliveries(wh, _t(spark, folder, "csv_deliveries"))
+
+
+def panel_from_files(spark: SparkSession, folder: str, files: dict[str, str], warehouse: str | None = None) -> DataFrame:
+    """Load CSV ``files`` (path: family, in order of arrival) over the stored tables; a row per institution and year."""
+    wh = seeded_warehouse(spark, folder, root=warehouse)
+    deliveries.load_paths(wh, files)
+    return analytics.institution_year_panel(*(wh.read(name) for name in STORED))
+
+
 # -- batch-prefix compatibility loads ---------------------------------------------------------
 
 def _batch_prefix_loaded(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:

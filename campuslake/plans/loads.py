@@ -11,6 +11,7 @@ rejects, the upserts and the counts from that one staged copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from campuslake.functions.values import parse_unitid
 from campuslake.operators.dedupe import last_wins
 from campuslake.operators.upsert import flag_known, upsert, upsert_partitions
 from campuslake.operators.validate import compile_spec, conform, rejects, violations
-from campuslake.schema import DIMENSION, FACTS, REJECTS, TableSpec
+from campuslake.schema import DIMENSION, FACTS, FINANCIAL, REJECTS, TableSpec
 from campuslake.sources.extracts import extract_rows
 from campuslake.store import Warehouse
 
@@ -53,9 +54,21 @@ def summary_frame(spark, counts: list[TableCounts]) -> DataFrame:
     return spark.createDataFrame([tuple(vars(c).values()) for c in counts], SUMMARY_SCHEMA)
 
 
-def write_rejects(wh: Warehouse, rows: DataFrame) -> None:
-    """Record rejected rows; rows of the same table, file and row number replace earlier ones."""
-    wh.upsert_rows(REJECTS.name, rows, ["table_name", "source_file", "row_no"])
+def write_rejects(wh: Warehouse, rows: DataFrame, loaded: DataFrame, tables: Sequence[str]) -> None:
+    """Record the rejects ``rows`` of the ``loaded`` rows of extract files.
+
+    What earlier loads of the same rows left for ``tables`` is withdrawn, so a row that was corrected
+    and now passes has no reject any more.
+    """
+    touched: list = []
+    if wh.exists(REJECTS.name):
+        files = loaded.select("source_file").distinct()
+        earlier = wh.read(REJECTS.name).where(F.col("table_name").isin(*tables)).join(files, "source_file", "left_semi")
+        touched = earlier.select("table_name", "source_file").distinct().collect()
+        if touched:
+            others = earlier.join(loaded.select("source_file", "row_no").distinct(), ["source_file", "row_no"], "left_anti")
+            rows = rows.unionByName(others)
+    wh.replace_partitions(REJECTS.name, rows, tuple(f"table_name={r.table_name}/source_file={r.source_file}" for r in touched))
 
 
 def violations_col(spec: TableSpec) -> str:
@@ -87,7 +100,7 @@ def apply_directory(wh: Warehouse, checked: DataFrame) -> TableCounts:
     """Write rejects and upsert the dimension from checked directory rows, in one transaction."""
     winners, staging = wh.stage(directory_winners(checked))
     with wh.transaction():
-        write_rejects(wh, rejects(checked, DIMENSION.name))
+        write_rejects(wh, rejects(checked, DIMENSION.name), checked, [DIMENSION.name])
         wh.write(DIMENSION.name, upsert(wh.read(DIMENSION.name), winners, list(DIMENSION.key)))
     written = winners.count()
     wh.remove_staging(staging)
@@ -158,7 +171,7 @@ def apply_scorecard(wh: Warehouse, checked: DataFrame, facts: tuple[TableSpec, .
     """Write rejects and upsert the fact tables from checked scorecard rows, in one transaction."""
     written = {}
     with wh.transaction():
-        write_rejects(wh, fact_rejects(checked))
+        write_rejects(wh, fact_rejects(checked), checked, [spec.name for spec in FACTS])
         for spec in facts:
             winners, staging = wh.stage(fact_winners(checked, spec))
             wh.replace_partitions(spec.name, upsert_partitions(wh.read(spec.name), winners, list(spec.key), "year"))
@@ -179,6 +192,32 @@ def apply_scorecard(wh: Warehouse, checked: DataFrame, facts: tuple[TableSpec, .
     ]
 
 
+# A release of default rates holds these columns of the financial table only.
+DEFAULT_RATES = TableSpec(
+    name=FINANCIAL.name, key=FINANCIAL.key, partition_by=FINANCIAL.partition_by,
+    fields=tuple(FINANCIAL.field(name) for name in (*FINANCIAL.key, "cdr2", "cdr3")),
+)
+
+
+def refresh_default_rates(wh: Warehouse, extract: DataFrame, manifest: DataFrame) -> None:
+    """Set the default rates of stored financial rows from a release, keeping tuition and salary.
+
+    Other columns of ``extract`` are neither checked nor stored. An institution and year without a stored row
+    gets one that holds the rates only; rows of unknown institutions are dropped.
+    """
+    supplied = extract.select("source_file", "row_no", "unitid", "cdr2", "cdr3")
+    rows = extract_rows(supplied, manifest, "scorecard").withColumn("_uid", parse_unitid("unitid"))
+    known = flag_known(rows, "_uid", wh.read(DIMENSION.name), "unitid").where("known")
+    checked, staging = wh.stage(conform(known, DEFAULT_RATES, ORDER_COLUMNS))
+    accepted = checked.where(F.size("violations") == 0)
+    winners, rates = wh.stage(last_wins(accepted, list(DEFAULT_RATES.key), DEFAULT_RATES.value_columns))
+    with wh.transaction():
+        write_rejects(wh, rejects(checked, DEFAULT_RATES.name), checked, [DEFAULT_RATES.name])
+        wh.replace_partitions(FINANCIAL.name, upsert_partitions(wh.read(FINANCIAL.name), winners, list(FINANCIAL.key), "year"))
+    wh.remove_staging(staging)
+    wh.remove_staging(rates)
+
+
 def file_counts(checked: DataFrame, family: str) -> DataFrame:
     """Per source file: rows read, orphans, rows rejected for at least one table, and accepted rows."""
     if family == "directory":

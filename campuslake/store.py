@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class Warehouse:
         self.scratch = (scratch or new_work_folder(spark, "staging")).rstrip("/")
         self.specs: dict[str, TableSpec] = {**TABLES_BY_NAME, REJECTS.name: REJECTS}
         self._pending: dict[str, list[str]] | None = None
+        self._fixed: int | None = None
 
     # -- paths and files -------------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -40,17 +42,24 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _last_commit(self) -> int:
+    def last_commit(self) -> int:
+        """Number of the latest commit; 0 before the first."""
         folder, fs = self._fs_path(f"{self.root}/commits")
         if not fs.exists(folder):
             return 0
         return max((int(f.getPath().getName()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()), default=0)
 
+    def as_of(self, commit: int) -> Warehouse:
+        """The warehouse as commit number ``commit`` left it, for reading."""
+        earlier = Warehouse(self.spark, self.root, self.scratch)
+        earlier.specs, earlier._fixed = dict(self.specs), commit
+        return earlier
+
     def _folders(self) -> dict[str, list[str]]:
         """Folders of each table, relative to the table's own: within a transaction, as it leaves them."""
         if self._pending is not None:
             return self._pending
-        last = self._last_commit()
+        last = self.last_commit() if self._fixed is None else self._fixed
         if not last:
             return {}
         record, fs = self._fs_path(f"{self.root}/commits/{last:012d}")
@@ -66,7 +75,9 @@ class Warehouse:
         if self._pending is not None:
             yield
             return
-        after = self._last_commit() + 1
+        if self._fixed is not None:
+            raise RuntimeError("an earlier state of the warehouse is read only")
+        after = self.last_commit() + 1
         self._pending = dict(self._folders())
         try:
             yield
@@ -146,8 +157,9 @@ class Warehouse:
         """Replace only the partitions present in ``df`` and drop ``emptied`` (such as ``year=2019``)."""
         with self.transaction():
             new = self._write_version(name, df)
-            replaced = {folder.partition("/")[2] for folder in new}.union(emptied)
-            kept = [folder for folder in self._pending.get(name, []) if folder.partition("/")[2] not in replaced]
+            # Folder names are escaped like those in URLs, as a file name may hold slashes.
+            replaced = {unquote(folder.partition("/")[2]) for folder in new}.union(emptied)
+            kept = [folder for folder in self._pending.get(name, []) if unquote(folder.partition("/")[2]) not in replaced]
             self._pending[name] = kept + new
 
     def upsert_rows(self, name: str, df: DataFrame, row_key: list[str]) -> None:
