@@ -6,6 +6,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 def split_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -30,3 +31,11 @@ def read_file(location: str) -> bytes:
     files, path = split_location(location)
     with files.open_input_file(path) as source:
         return source.read()
+
+
+def one_per_task(rows: DataFrame) -> DataFrame:
+    """Deal out rows that each name a file or a part of one.
+
+    The number of tasks is stated, as adaptive execution would put all these small rows into one.
+    """
+    return rows.repartition(max(1, rows.count()))

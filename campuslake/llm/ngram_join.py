@@ -7,7 +7,8 @@ therefore named by these shingles, thinned by the documents' sizes, and computed
 
 Large groups of near copies are not compared all with all. Each shingle's documents are first compared
 with the smallest of them; what this links is one component. Only documents that share a shingle and lie
-in different components are compared further, so every link between components is found.
+in different components are compared further, so every link between components is found. Those of a frequent
+shingle are dealt out in blocks, and parities of their sets rule out nearly all pairs before a row is made.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from campuslake.llm.graph import connected_components
 from campuslake.llm.settings import ROWS_PER_BATCH, settings
+from campuslake.llm.vectors import decoded, encoded
 from campuslake.llm.words import distinct_in_text, hash_words, mix, shingles, text_slices
 from campuslake.session import new_work_folder
 
@@ -30,6 +32,10 @@ PART_BITS = 16
 #: Cells of the product computed at once.
 BLOCK_CELLS = "256"
 ID_SLOTS = 1 << 20
+#: Cells that tell, per set, whether an odd number of its shingles falls into them.
+PARITY_BITS = 512
+#: Documents of one shingle in a block, and pairs looked at together.
+BLOCK_DOCS, PAIRS_AT_ONCE = 512, 1 << 20
 RARE = "shingle long, doc_id long, n_shingles long, rank long"
 
 
@@ -46,22 +52,29 @@ def _signatures(n: int, text: np.ndarray, found: np.ndarray) -> np.ndarray:
     return np.stack([np.diff(ends), *((s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums)])
 
 
+def _parities(n: int, text: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Per text one bit per cell. Two sets differ in at least as many shingles as their bits do."""
+    cells = np.bincount(text * PARITY_BITS + (mix(found) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=n * PARITY_BITS)
+    return np.packbits((cells % 2).astype(bool).reshape(n, PARITY_BITS), axis=1)
+
+
 def _describe(docs: DataFrame, words: int) -> DataFrame:
-    """A row per document with its set's signature, and rows with each task's shingle counts."""
+    """A row per document with its set's signature and parities, and rows with each task's shingle counts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for first, n, text, found in _sets(batch.column("text"), words):
                 counts += np.bincount((found >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
-                columns = [batch.column("doc_id").slice(first, n), *map(pa.array, _signatures(n, text, found))]
+                columns = [batch.column("doc_id").slice(first, n), *map(pa.array, _signatures(n, text, found)), encoded(_parities(n, text, found))]
                 yield pa.RecordBatch.from_arrays([*columns, pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
         for part, own in enumerate(counts.astype(np.uint32).reshape(-1, 1 << PART_BITS)):
             empty = [pa.nulls(1, pa.int64())] * 4
-            yield pa.RecordBatch.from_arrays([*empty, pa.array([part], pa.int32()), pa.array([own.tobytes()])], names)
+            yield pa.RecordBatch.from_arrays([*empty, pa.nulls(1, pa.binary()), pa.array([part], pa.int32()), pa.array([own.tobytes()])], names)
 
-    names = ["doc_id", "n_shingles", "low", "high", "part", "counts"]
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, low long, high long, part int, counts binary")
+    names = ["doc_id", "n_shingles", "low", "high", "parity", "part", "counts"]
+    schema = "doc_id long, n_shingles long, low long, high long, parity binary, part int, counts binary"
+    return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
 def _add_counts(counts: DataFrame) -> np.ndarray:
@@ -132,6 +145,53 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.groupBy("a", "b", "size_a", "size_b").agg(overlap.alias("overlap")).where(reaches(F.col("overlap"))).select("a", "b")
 
 
+def _pairs_within(size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All places (i, j) with i before j of the same run, for runs of ``size`` rows, a bounded number at a time."""
+    last = np.repeat(np.cumsum(size), size)
+    partners = last - np.arange(len(last)) - 1
+    total = np.cumsum(partners)
+    begin = 0
+    while begin < len(last):
+        end = max(begin + 1, int(np.searchsorted(total, (total[begin - 1] if begin else 0) + PAIRS_AT_ONCE, side="right")))
+        left = np.repeat(np.arange(begin, end), partners[begin:end])
+        first = np.cumsum(partners[begin:end]) - partners[begin:end]
+        yield left, left + 1 + np.arange(len(left)) - np.repeat(first, partners[begin:end])
+        begin = end
+
+
+def _open_cells(rows: DataFrame, percent: int) -> DataFrame:
+    """The cells (a, b) that can meet the threshold, of documents in different components that list a common shingle.
+
+    ``rows`` holds shingle, doc_id, n_shingles, rank, component and parity. The documents of a shingle are dealt out
+    in blocks of bounded size, and every two blocks meet in a list of their own, so no task gets a whole large group.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, members = batch.column("size").to_numpy(), batch.column("members").flatten()
+            doc, total, rank, component, block = (members.field(c).to_numpy() for c in ("doc_id", "n_shingles", "rank", "component", "block"))
+            own = np.repeat((batch.column("low").to_numpy() == batch.column("high").to_numpy()), size)
+            parity = decoded(members.field("parity"), np.uint64)
+            for a, b in _pairs_within(size):
+                # Two different blocks are each compared within elsewhere.
+                a, b = (side[(component[a] != component[b]) & (own[a] | (block[a] != block[b]))] for side in (a, b))
+                both = total[a] + total[b]
+                most = np.minimum(rank[a], rank[b]) + np.minimum(total[a] - rank[a], total[b] - rank[b])
+                a, b, both = (side[(100 + percent) * most >= percent * both] for side in (a, b, both))
+                apart = np.bitwise_count(parity[a] ^ parity[b]).sum(1, dtype=np.int64)
+                near = (100 + percent) * apart <= (100 - percent) * both
+                first, second = doc[a[near]], doc[b[near]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(first, second)), pa.array(np.maximum(first, second))], ["a", "b"])
+
+    blocks = rows.groupBy("shingle").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).alias("blocks"))
+    dealt = rows.join(blocks, "shingle").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    listed = F.struct("doc_id", "n_shingles", "rank", "component", "block", "parity")
+    lists = met.groupBy("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    lists = lists.agg(F.collect_list(listed).alias("members")).select("low", "high", F.size("members").alias("size"), "members")
+    return lists.mapInArrow(compare, "a long, b long").distinct()
+
+
 def _incidence(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(doc_id, row): the matrix rows of the wanted documents, as ascending shingle hashes."""
 
@@ -227,10 +287,10 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     placed = shared.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select("shingle", *listed, F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_rows = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    left, right = (open_rows.toDF("shingle", side, f"size_{side}", f"rank_{side}", f"component_{side}") for side in "ab")
-    pairs = left.join(right, "shingle").where("component_a < component_b")
-    cells = _candidates(pairs, percent)
+    open_rows = placed.join(mixed.select("shingle"), "shingle", "left_semi").join(described.where("part is null").select("doc_id", "parity"), "doc_id")
+    open_rows.write.parquet(f"{folder}/open")
+    with settings(spark, {ROWS_PER_BATCH: BLOCK_CELLS}):
+        cells = _open_cells(spark.read.schema(open_rows.schema).parquet(f"{folder}/open"), percent)
     more = _links(docs, cells, words, percent, f"{folder}/rest")
     components = connected_components(links.unionByName(more), f"{folder}/all-components")
     found = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -7,12 +7,12 @@ pieces in a row. Pieces are told apart by hash on the Arrow buffers; only distin
 
 from __future__ import annotations
 
-from functools import lru_cache
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+import tokenizers
 
 from campuslake.llm.words import BYTE_CODES, WHITE_SPACE, distinct_values, mix, range_hashes, text_slices
 
@@ -25,11 +25,13 @@ ODD_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028
 
 
 class PieceEncoder:
-    """Encodes with a tokenizer given as its JSON text; the strings of special tokens are ordinary text."""
+    """Encodes with a tokenizer given as its JSON text, as the tokenizer itself encodes a whole text."""
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
+        # The string of an added token has an id of its own wherever it stands; such texts are encoded whole too.
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = "|".join([ODD_SPACE, *added])
         self._store(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint32))
 
     def _store(self, keys: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
@@ -97,7 +99,7 @@ class PieceEncoder:
     def encode(self, column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
         """Every text's ids (uint32); none for a null or empty text."""
         column = pc.fill_null(column, "")
-        odd = pc.match_substring_regex(column, ODD_SPACE).to_numpy(zero_copy_only=False)
+        odd = pc.match_substring_regex(column, self.odd).to_numpy(zero_copy_only=False)
         found: list[np.ndarray] = []
         for _, data, offsets in text_slices(column, SLICE_BYTES):
             per_text, ids = self._slice(data, offsets)
@@ -108,10 +110,17 @@ class PieceEncoder:
         return found
 
 
-@lru_cache(maxsize=2)
 def worker_encoder(tokenizer_json: str) -> PieceEncoder:
-    """The encoder of this Python worker, which keeps the pieces it knows from task to task."""
-    return PieceEncoder(tokenizer_json)
+    """The encoder of this Python worker, which keeps the pieces it knows from task to task.
+
+    It hangs on an installed module: what this package defines is sent anew with every task.
+    """
+    known = vars(tokenizers).setdefault("_piece_encoders", {})
+    if tokenizer_json not in known:
+        if len(known) > 1:
+            known.clear()
+        known[tokenizer_json] = PieceEncoder(tokenizer_json)
+    return known[tokenizer_json]
 
 
 def _gather(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:

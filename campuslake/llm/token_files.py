@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campuslake.llm.files import new_task_file, read_file, write_file
+from campuslake.llm.files import new_task_file, one_per_task, read_file, write_file
 from campuslake.llm.subword import worker_encoder
 from campuslake.session import new_work_folder
 
@@ -150,8 +150,7 @@ def read_token_files(manifest: DataFrame, with_ids: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(found)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
-    files = manifest.select("path", "start").repartition(F.col("path"))
-    return files.mapInArrow(read, schema)
+    return one_per_task(manifest.select("path", "start")).mapInArrow(read, schema)
 
 
 def token_file_folder(spark: SparkSession) -> str:

@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campuslake.llm.files import new_task_file, split_location, write_file
+from campuslake.llm.files import new_task_file, one_per_task, split_location, write_file
 from campuslake.session import new_work_folder
 
 FILE_BYTES = 32 << 20
 RANGE_BYTES = 8 << 20
+ID_SLOTS = 1 << 20
 #: Header bytes read at once.
 HEADER_BYTES = 8 << 10
 RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
@@ -60,13 +61,15 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     """Write a record for every page (page_id, url, html) and return the files: path and bytes.
 
     Of equal payloads of at least ``least_revisit_bytes``, the smallest page_id is stored and the others revisit it.
-    A null html is empty, a null url too. Repeated rows are written each.
+    A null html is empty, a null url too. Repeated rows are written each; a page_id may come with several payloads.
     """
     spark = pages.sparkSession
     html = F.coalesce("html", F.lit("")).cast("binary")
     keys = pages.select("page_id", F.sha1(html).alias("digest"), F.length(html).alias("size")).where(F.col("size") >= least_revisit_bytes)
     stored = keys.groupBy("digest", "size").agg(F.min("page_id").alias("refers_to"))
-    revisits = keys.distinct().join(stored, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "refers_to")
+    revisits = keys.distinct().join(stored, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "digest", "refers_to")
+    revisits.write.parquet(f"{folder}/revisits")
+    revisits = spark.read.schema(revisits.schema).parquet(f"{folder}/revisits")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[bytes] = []
@@ -89,7 +92,14 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
         if parts:
             yield close()
 
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    # A table of hashed ids, of bounded size, keeps most pages that revisit none out of the shuffle.
+    slot = F.pmod(F.xxhash64("page_id"), F.lit(ID_SLOTS)).alias("slot")
+    slots = F.broadcast(revisits.select(slot).distinct())
+    columns = ["page_id", "url", "html"]
+    hashed = pages.select(*columns, slot)
+    near = hashed.join(slots, "slot", "left_semi").select(*columns, F.sha1(html).alias("digest"))
+    near = near.join(revisits, ["page_id", "digest"], "left").select(*columns, "refers_to")
+    rows = hashed.join(slots, "slot", "left_anti").select(*columns, F.lit(None).cast("long").alias("refers_to")).unionByName(near)
     rows.mapInArrow(write, "path string, bytes long").write.parquet(f"{folder}/written")
     return spark.read.schema("path string, bytes long").parquet(f"{folder}/written")
 
@@ -153,7 +163,7 @@ def _entries(files: DataFrame, range_bytes: int) -> DataFrame:
 
     spark = files.sparkSession
     folder = new_work_folder(spark, "warc-links")
-    ranges = _ranges(files, range_bytes).repartition("path", "begin")
+    ranges = one_per_task(_ranges(files, range_bytes))
     ranges.mapInArrow(scan, "path string, at long, after long").write.parquet(f"{folder}/links")
     links = spark.read.schema("path string, at long, after long").parquet(f"{folder}/links")
     starts = files.select("path", F.lit(0).cast("long").alias("at"))
@@ -201,6 +211,7 @@ def read_archives(files: DataFrame, with_payload: bool = True, range_bytes: int
                         http = block.startswith(b"HTTP/")
                         payload = block.partition(b"\r\n\r\n")[2] if http else block
                         own = _fields(header)
+                        revisit = own.get("warc-type") == "revisit"
                         record = {
                             "path": row["path"],
                             "at": at,
@@ -209,7 +220,8 @@ def read_archives(files: DataFrame, with_payload: bool = True, range_bytes: int
                             "refers_to": own.get("warc-refers-to"),
                             "target_uri": own.get("warc-target-uri"),
                             "payload_bytes": len(payload),
-                            "payload_digest": payload_digest(payload),
+                            # A revisit names the digest of the payload that it leaves out.
+                            "payload_digest": own.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else payload_digest(payload),
                         }
                         records.append(record | ({"payload": payload} if with_payload else {}))
                         at += len(header) + int(length[1]) + 4
@@ -221,8 +233,8 @@ def read_archives(files: DataFrame, with_payload: bool = True, range_bytes: int
     kinds = [text, pa.int64(), text, text, text, text, pa.int64(), text] + [pa.binary()] * with_payload
     names = [part.split()[0] for part in schema.split(", ")] + ["payload"] * with_payload
     arrow_schema = pa.schema(list(zip(names, kinds, strict=True)))
-    entries = _entries(files, range_bytes).join(files, "path").repartition("path", "at")
-    return entries.mapInArrow(read, schema + ", payload binary" * with_payload)
+    entries = _entries(files, range_bytes).join(files, "path")
+    return one_per_task(entries).mapInArrow(read, schema + ", payload binary" * with_payload)
 
 
 def page_number(record_id: str) -> Column:
@@ -234,6 +246,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per record: page_id, payload_bytes, payload_digest, record_type, refers_to; a revisit has the payload of its response."""
     rows = records.select("record_type", "payload_bytes", "payload_digest", page_number("record_id").alias("page_id"), page_number("refers_to").alias("refers_to"))
     responses = rows.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
-    revisits = rows.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(responses, "refers_to", "left")
+    revisits = rows.where("record_type = 'revisit'").drop("payload_bytes").join(responses, ["refers_to", "payload_digest"], "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return rows.where("record_type = 'response'").select(columns).unionByName(revisits.select(columns))

@@ -70,3 +70,14 @@ def test_every_link_is_found(make_docs):
 
 def test_join_of_no_rows(make_docs):
     assert join_similar(make_docs(["a"]).limit(0)).count() == 0
+
+
+def test_large_groups_in_blocks_give_the_same_links(make_docs, monkeypatch):
+    monkeypatch.setattr("campuslake.llm.ngram_join.BLOCK_DOCS", 7)
+    monkeypatch.setattr("campuslake.llm.ngram_join.PAIRS_AT_ONCE", 50)
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(80)]
+    texts = [" ".join(word if rng.random() > 0.02 else f"n{rng.randrange(99)}" for word in base) for _ in range(120)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in join_similar(make_docs(texts).repartition(5), 4, 85).collect()}
+    wanted = expected_components(texts, 4, 85)
+    assert found == wanted and len({component for _, component in wanted.values()}) > 5

@@ -103,6 +103,15 @@ def test_archives_survive_records_inside_payloads(spark):
         assert {i: r.refers_to for i, r in found.items()} == {1: None, 2: None, 3: None, 4: 3, 5: 1, 6: None}
 
 
+def test_a_page_that_comes_with_several_payloads_keeps_each(spark):
+    rows = [(1, "http://a/", "first"), (5, "http://a/", "first"), (5, "http://a/", "second"), (7, "http://a/", "second"), (8, "http://a/", "third")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = warc.resolve_revisits(warc.read_archives(warc.write_archives(pages, new_work_folder(spark, "test"))))
+    found = {(r.page_id, r.payload_digest, r.payload_bytes, r.refers_to) for r in records.collect()}
+    first, second, third = (warc.payload_digest(text) for text in (b"first", b"second", b"third"))
+    assert found == {(1, first, 5, None), (5, first, 5, 1), (5, second, 6, None), (7, second, 6, 5), (8, third, 5, None)}
+
+
 def test_longest_rule_decides_and_the_rest_is_learned(spark):
     urls = ["http://WWW.a.com/en/1", "http://a.com/en/1", "http://b.com/x?y=/en/", "ftp://a.com", None, "no host", "http://nota.com:80/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

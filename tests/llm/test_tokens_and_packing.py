@@ -1,13 +1,19 @@
 """Token files and packing: exact round trips and places without gaps."""
 
 import os
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyspark
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from campuslake.llm import ngram_join
 from campuslake.llm.jobs import tokenizer_text
 from campuslake.llm.packing import make_plan, pack_documents
 from campuslake.llm.subword import PieceEncoder
@@ -21,7 +27,6 @@ TEXTS = ["", None, "  ", "a  b \n\n c  ", "x\x1c y", "<|endoftext|> hi", "don't
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(tokenizers, name):
     whole = Tokenizer.from_file(os.path.join(tokenizers, name))
-    whole.encode_special_tokens = True
     found = PieceEncoder(tokenizer_text(name, tokenizers)).encode(pa.array(TEXTS))
     assert [f.tolist() for f in found] == [whole.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
@@ -60,3 +65,31 @@ def test_plan_of_known_optimum():
     counts = np.bincount([6, 6, 4, 4, 5, 5, 3, 3, 3, 1, 10], minlength=11)
     assert make_plan(counts)[1] == 5
     assert make_plan(np.zeros(11, int))[1] == 0
+
+
+def test_task_functions_run_without_the_package(make_docs, tokenizers, monkeypatch, tmp_path):
+    docs = make_docs(["a b c", "a b", None])
+    sent, run = [], type(docs).mapInArrow
+
+    def note(self, function, *args, **kwargs):
+        sent.append(function)
+        return run(self, function, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", note)
+    tokenizer = tokenizer_text("word_bpe_49k.json", tokenizers)
+    pack_documents(docs, tokenizer).collect()
+    folder = new_work_folder(docs.sparkSession, "test")
+    read_token_files(write_token_files(docs, tokenizer, 2, folder)).collect()
+    ngram_join.join_similar(docs).collect()
+    (tmp_path / "functions").write_bytes(cloudpickle.dumps(sent))
+    load = "import pickle, sys; sys.exit(len(pickle.load(open('functions', 'rb'))))"
+    done = subprocess.run([sys.executable, "-c", load], cwd=tmp_path, env={"PATH": os.environ["PATH"], "PYTHONPATH": os.path.dirname(os.path.dirname(pyspark.__file__))})
+    assert done.returncode == len(sent) > 5
+
+
+def test_many_small_files_are_read_by_many_tasks(make_docs, tokenizers):
+    docs = make_docs([f"text {i}" for i in range(40)]).repartition(40)
+    folder = new_work_folder(docs.sparkSession, "test")
+    manifest = write_token_files(docs, tokenizer_text("word_bpe_49k.json", tokenizers), 2, folder, file_ids=4)
+    tasks = read_token_files(manifest).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 20
