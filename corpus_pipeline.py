@@ -1,9 +1,10 @@
 """From raw documents to training sequences: filter, remove copies and benchmark texts, pack.
 
 Each stage works on the documents that the one before it kept, and all but the last return the
-columns of ``documents``. Documents are told apart by their doc_id: rows without one are dropped by the first stage
-that compares documents, and rows that repeat one stay or go together. Null texts count as empty. Between stages the documents are written as Parquet, so a stage never
-recomputes an earlier one.
+columns of ``documents``. Documents are told apart by their doc_id: rows without one are dropped by
+the first stage that compares documents, and rows that repeat one stay or go together. Null texts
+count as empty. Between stages the documents are written as Parquet, so a stage never recomputes an
+earlier one.
 """
 
 from __future__ import annotations
