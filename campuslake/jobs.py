@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 
 from campuslake.ml import models
 from campuslake.operators.validate import conform
-from campuslake.plans import analytics, batch_prefix, deliveries, incremental, loads, maintenance, quality, report_values, reports
+from campuslake.plans import (
+    analytics,
+    batch_prefix,
+    corrections,
+    deliveries,
+    incremental,
+    loads,
+    maintenance,
+    quality,
+    report_values,
+    reports,
+    versions,
+)
 from campuslake.schema import (
     ADMISSIONS,
     COMPLETION,
@@ -348,6 +360,28 @@ def refresh_default_rates(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(FINANCIAL.name)
 
 
+def withdraw_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Take back the files that the manifest notes as a revised release; the stored rows that this changes."""
+    wh = seeded_warehouse(spark, folder)
+    start, manifest = wh.as_of(wh.last_commit()), _t(spark, folder, "extract_manifest")
+    loads.load_directory(wh, _t(spark, folder, "hd_extract"), manifest)
+    loads.load_scorecard(wh, _t(spark, folder, "scorecard_extract"), manifest)
+    return corrections.withdraw_files(wh, start, _extracts(spark, folder), manifest, manifest.where("note = 'revised release'"))
+
+
+def recover_suppressed(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the scorecard rows that were rejected for a withheld number; the stored rows that this changes."""
+    wh, _ = _scorecard_loaded(spark, folder)
+    return corrections.recover_suppressed(wh, _t(spark, folder, "scorecard_extract"), _t(spark, folder, "extract_manifest"))
+
+
+def expire_versions(spark: SparkSession, folder: str, keep: int = 3) -> DataFrame:
+    """Load every file in turn, then keep only the ``keep`` latest versions of the warehouse on storage."""
+    wh = seeded_warehouse(spark, folder)
+    incremental.load_new_files(wh, _extracts(spark, folder), _t(spark, folder, "extract_manifest"))
+    return versions.expire_versions(wh, keep)
+
+
 # -- raw files and incremental loads ------------------------------------------------------------
 
 def csv_directory_scan(spark: SparkSession, folder: str) -> DataFrame:

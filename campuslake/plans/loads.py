@@ -12,6 +12,7 @@ rejects, the upserts and the counts from that one staged copy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -146,12 +147,14 @@ def fact_winners(checked: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def fact_rejects(checked: DataFrame) -> DataFrame:
-    """Rejects of all four tables; orphans are not rejects."""
-    out = None
-    for spec in FACTS:
-        r = rejects(checked, spec.name, violations_col(spec), where=~F.col("orphan"))
-        out = r if out is None else out.unionByName(r)
-    return out
+    """Rejects of all four tables, found in one pass; orphans are not rejects."""
+
+    def broken(spec: TableSpec) -> Column:
+        return F.transform(violations_col(spec), lambda rule: F.struct(F.lit(spec.name).alias("table_name"), rule.alias("rule")))
+
+    bad = checked.where(~F.col("orphan") & (F.greatest(*[F.size(violations_col(spec)) for spec in FACTS]) > 0))
+    rows = bad.select("source_file", "row_no", F.col("raw_unitid").alias("unitid"), F.inline(F.concat(*map(broken, FACTS))))
+    return rows.select("table_name", "source_file", "row_no", "unitid", "rule")
 
 
 def load_scorecard(wh: Warehouse, extract: DataFrame, manifest: DataFrame,
@@ -169,14 +172,19 @@ def load_scorecard(wh: Warehouse, extract: DataFrame, manifest: DataFrame,
 
 def apply_scorecard(wh: Warehouse, checked: DataFrame, facts: tuple[TableSpec, ...] = FACTS) -> list[TableCounts]:
     """Write rejects and upsert the fact tables from checked scorecard rows, in one transaction."""
-    written = {}
-    with wh.transaction():
-        write_rejects(wh, fact_rejects(checked), checked, [spec.name for spec in FACTS])
-        for spec in facts:
-            winners, staging = wh.stage(fact_winners(checked, spec))
-            wh.replace_partitions(spec.name, upsert_partitions(wh.read(spec.name), winners, list(spec.key), "year"))
-            written[spec.name] = winners.count()
-            wh.remove_staging(staging)
+
+    def write_fact(spec: TableSpec) -> int:
+        winners, staging = wh.stage(fact_winners(checked, spec))
+        wh.replace_partitions(spec.name, upsert_partitions(wh.read(spec.name), winners, list(spec.key), "year"))
+        written = winners.count()
+        wh.remove_staging(staging)
+        return written
+
+    # The tables do not depend on each other, so their jobs share the executors.
+    with wh.transaction(), ThreadPoolExecutor(len(FACTS) + 1) as pool:
+        rejected = pool.submit(write_rejects, wh, fact_rejects(checked), checked, [spec.name for spec in FACTS])
+        written = dict(zip([spec.name for spec in facts], pool.map(write_fact, facts), strict=True))
+        rejected.result()
     aggs = [F.count(F.lit(1)).alias("read"), F.count_if(F.col("orphan")).alias("orphans")]
     for spec in facts:
         ok = accepted_for(spec)

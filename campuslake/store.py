@@ -3,8 +3,9 @@
 Parquet has no MERGE, so a write puts new data into a version folder of its own and then one
 small commit record, put in place by a rename, names the folders that make up every table. Readers
 see all of a transaction or nothing; a stop at any moment leaves the tables as they were, and the
-unfinished folder is in no record. Replaced folders stay for readers that still use them. An upsert
-rewrites only the partitions it touches. Writes assume a single writer; a second one fails to commit.
+unfinished folder is in no record. Replaced folders stay for readers that still use them, until
+:meth:`Warehouse.expire` gives up old commits. An upsert rewrites only the partitions it touches.
+Writes assume a single writer; a second one fails to commit.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ class Warehouse:
         self.specs: dict[str, TableSpec] = {**TABLES_BY_NAME, REJECTS.name: REJECTS}
         self._pending: dict[str, list[str]] | None = None
         self._fixed: int | None = None
+        self._made: set[str] = set()  # folders and commit records that this object wrote
 
     # -- paths and files -------------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -42,12 +44,16 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def last_commit(self) -> int:
-        """Number of the latest commit; 0 before the first."""
+    def commits(self) -> list[int]:
+        """Numbers of the commits that can be read, ascending."""
         folder, fs = self._fs_path(f"{self.root}/commits")
         if not fs.exists(folder):
-            return 0
-        return max((int(f.getPath().getName()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()), default=0)
+            return []
+        return sorted(int(f.getPath().getName()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit())
+
+    def last_commit(self) -> int:
+        """Number of the latest commit; 0 before the first."""
+        return max(self.commits(), default=0)
 
     def as_of(self, commit: int) -> Warehouse:
         """The warehouse as commit number ``commit`` left it, for reading."""
@@ -88,6 +94,7 @@ class Warehouse:
             record, _ = self._fs_path(f"{self.root}/commits/{after:012d}")
             if fs.exists(record) or not fs.rename(unnamed, record):
                 raise RuntimeError("another writer has changed the warehouse meanwhile")
+            self._made.add(f"commits/{after:012d}")
         finally:
             self._pending = None
 
@@ -101,10 +108,41 @@ class Warehouse:
         p, fs = self._fs_path(path)
         fs.delete(p, True)
 
+    def expire(self, kept: list[int]) -> None:
+        """Give up all commits but ``kept`` and the latest, and remove the data that only they need.
+
+        Commit records go first, so a stop midway leaves no commit without its data, and a repeated call
+        removes the rest. Only what this object wrote is removed; what earlier runs left stays readable.
+        """
+        if self._pending is not None:
+            raise RuntimeError("commits expire between transactions only")
+        for commit in self.commits()[:-1]:
+            if commit not in kept:
+                self._remove_made(f"commits/{commit:012d}")
+        needed = {f"data/{name}/{folder}" for commit in self.commits()
+                  for name, folders in self.as_of(commit)._folders().items() for folder in folders}
+        for folder in sorted(made for made in self._made if made.startswith("data/")):
+            if folder not in needed and not any(other.startswith(f"{folder}/") for other in needed):
+                self._remove_made(folder)
+
+    def _remove_made(self, relative: str) -> None:
+        if relative in self._made:
+            p, fs = self._fs_path(f"{self.root}/{relative}")
+            fs.delete(p, True)
+            self._made.discard(relative)
+
     # -- reading -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
+        return self._read_folders(name, self._folders()[name])
+
+    def read_apart(self, name: str, other: Warehouse) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``name`` here and in another state of the warehouse, without the partitions that both share."""
+        own, theirs = self._folders()[name], other._folders()[name]
+        return (self._read_folders(name, [f for f in own if f not in theirs]),
+                self._read_folders(name, [f for f in theirs if f not in own]))
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         spec, base = self.specs.get(name), self.path(name)
-        folders = self._folders()[name]
         if spec is None:
             return self.spark.read.parquet(*[f"{base}/{folder}" for folder in folders])
         if not folders:
@@ -141,6 +179,7 @@ class Warehouse:
                 p, fs = self._fs_path(f"{self.path(name)}/{folder}")
                 below += [f"{folder}/{f.getPath().getName()}" for f in fs.listStatus(p) if f.isDirectory()]
             folders = below
+        self._made.update(f"data/{name}/{folder}" for folder in (version, *folders))
         return folders
 
     def create_empty(self, name: str, spec: TableSpec | None = None) -> None:
@@ -177,6 +216,14 @@ class Warehouse:
         kept = current.join(incoming.select(*row_key).distinct(), row_key, "left_anti")
         self.replace_partitions(name, kept.unionByName(incoming))
 
+    def restore(self, earlier: Warehouse, names: list[str]) -> None:
+        """Put tables back to an earlier state without copying data; those that it lacks are dropped."""
+        with self.transaction():
+            for name in names:
+                self._pending.pop(name, None)
+                if earlier.exists(name):
+                    self._pending[name] = earlier._folders()[name]
+
     def reset(self) -> None:
         """Drop the five warehouse tables and create them empty with their declared types."""
         with self.transaction():
