@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.llm.trees import Forest, fit_forest, predict
+from campuslake.session import new_work_folder
 
 #: Labelled URLs the trees are fitted on at most.
 MAX_TRAINING_ROWS = 20_000
@@ -67,7 +68,7 @@ def features(hosts: list[str], paths: list[str], urls: list[str], suffixes: dict
     rows = []
     for host, path, url in zip(hosts, paths, urls, strict=True):
         octets = np.bincount(np.frombuffer(url.encode(), np.uint8), minlength=256)
-        share = octets[octets > 0] / max(len(url), 1)
+        share = octets[octets > 0] / max(octets.sum(), 1)
         query = url.partition("?")[2].partition("#")[0]
         last, two = _suffixes(host)
         rows.append(
@@ -92,7 +93,11 @@ def features(hosts: list[str], paths: list[str], urls: list[str], suffixes: dict
 def fit_urls(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> UrlModel:
     """Learn from ``labelled`` (host, path, url, blocked), at most ``max_rows`` distinct rows chosen by hash."""
     chosen = labelled.where("blocked is not null and url is not null").distinct()
-    rows = chosen.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_rows).collect()
+    # Written first: collected at once, every task would send the driver as many rows.
+    sample = f"{new_work_folder(labelled.sparkSession, 'urls')}/sample"
+    chosen.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_rows).write.parquet(sample)
+    read = labelled.sparkSession.read.schema(labelled.schema).parquet(sample)
+    rows = sorted(read.collect(), key=lambda row: (row.url, row.blocked))
     seen: dict[str, list[int]] = {}
     for row in rows:
         for suffix in _suffixes(row.host):
