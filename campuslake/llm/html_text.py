@@ -11,6 +11,7 @@ import bisect
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,9 @@ MAX_TRAINING_PAGES = 400
 LEAST_EXAMPLES = 50
 ROWS = 500
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+# The end of a tag or the begin of a quoted value; quotes elsewhere are plain characters.
+TAG_STOP = re.compile(r">|=\s*([\"'])")
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
@@ -69,17 +72,35 @@ class Element:
         self.links = 0
 
 
-def within(element: Element, tag: str) -> bool:
-    """Whether the element or one around it has this tag."""
-    while element and element.tag != tag:
-        element = element.parent
-    return element is not None
+def tag_end(page: str, at: int) -> int:
+    """Where the tag that ``at`` lies in ends; a quote that is never closed does not hide its end."""
+    while stop := TAG_STOP.search(page, at):
+        if not stop[1]:
+            return stop.end()
+        at = max(stop.end(), page.find(stop[1], stop.end()) + 1)
+    return len(page)
+
+
+def after(page: str, mark: str, at: int) -> int:
+    """Behind the next ``mark``, or the page's end."""
+    found = page.find(mark, at)
+    return found + len(mark) if found >= 0 else len(page)
 
 
 def parse(page: str) -> Element:
-    """The page's tree; unclosed and stray tags are mended as browsers do."""
+    """The page's tree; unclosed and stray tags are mended as browsers do, in time proportional to the page."""
     root = here = Element("", frozenset(), None)
     at, in_link, size = 0, False, len(page)
+    opened: Counter[str] = Counter()
+
+    def leave(element: Element) -> Element:
+        """Close all elements up to this one; the one around it."""
+        inner = here
+        while inner is not element.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while at < size:
         match = MARKUP.search(page, at)
         text = page[at : match.start() if match else size]
@@ -88,12 +109,14 @@ def parse(page: str) -> Element:
             here.links += len(text) * in_link
         if not match:
             break
-        at = match.end()
-        closing, tag = match[1], (match[2] or "").lower()
+        closing, tag = match[2], (match[3] or "").lower()
         if not tag:
+            at = after(page, "-->" if match[1] else ">", match.end())
             continue
-        empty = match[3].endswith("/")
-        if empty and (tag == "svg" or tag in RAW and within(here, "svg")):
+        at = tag_end(page, match.end())
+        attributes = page[match.end() : at - 1]
+        empty = attributes.endswith("/")
+        if empty and (tag == "svg" or tag in RAW and opened["svg"]):
             continue
         if tag in RAW and not closing:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
@@ -106,30 +129,31 @@ def parse(page: str) -> Element:
             here.parts.append(" ")
         elif closing:
             in_link = in_link and tag in DROPPED
-            above = here
-            while above is not root and above.tag != tag:
-                above = above.parent
-            if above is not root:
-                here = above.parent
+            if opened[tag]:
+                above = here
+                while above.tag != tag:
+                    above = above.parent
+                here = leave(above)
                 if tag in DROPPED:  # only now: one that is never closed would take the text after it along
                     here.parts.pop()
         else:
             in_link = in_link and tag in DROPPED
             if tag in ENDS_PARAGRAPH and here.tag == "p":
-                here = here.parent
-            elif tag in ENDS_ITSELF:
+                here = leave(here)
+            elif tag in ENDS_ITSELF and opened[tag]:
                 above = here
-                while above is not root and above.tag != tag and above.tag not in LISTS:
+                while above.tag != tag and above.tag not in LISTS:
                     above = above.parent
                 if above.tag == tag:
-                    here = above.parent
-            words = frozenset(w for found in ATTRIBUTE.findall(match[3]) for w in WORD.findall("".join(found).lower()))
+                    here = leave(above)
+            words = frozenset(w for found in ATTRIBUTE.findall(attributes) for w in WORD.findall("".join(found).lower()))
             if tag in PAGE_TAGS:
                 words = frozenset()
             child = Element(tag, words, here)
             here.parts.append(child)
             if not empty:
                 here = child
+                opened[tag] += 1
     return root
 
 
