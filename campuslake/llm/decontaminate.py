@@ -25,6 +25,8 @@ WINDOW = 8
 LEAK_WORDS = 13
 #: Templates shorter than this are too common to be looked for; shorter texts are found verbatim only.
 LEAST_WORDS = 5
+#: Plain words that a match needs when half or more of its words are placeholders.
+LEAST_PLAIN = 5
 #: Benchmark windows looked up at once; a larger benchmark takes several passes over the documents.
 BLOCK_WINDOWS = 1_000_000
 
@@ -37,10 +39,14 @@ NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 ALPHANUMERIC = np.array([chr(b).isalnum() or b >= 128 for b in range(128)] + [True] * 128)
 # Punctuation and spaces outside ASCII, by code point.
 MARK = np.array([c > 127 and unicodedata.category(chr(c))[0] in "PZ" for c in range(1 << 16)])
+DASHES = np.array([unicodedata.category(chr(c)) == "Pd" for c in range(1 << 16)])
 DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 UPPER = np.isin(np.arange(256), np.arange(65, 91))
 SMALL = np.isin(np.arange(256), np.arange(97, 123))
 SENTENCE_END = np.isin(np.arange(256), list(b"\n.!?:"))
+# A word right behind one of these begins a quotation, an insertion or an item of a list.
+OPENING = np.isin(np.arange(256), list(b"\"'([{<*_-/"))
+DASH = ord("-")
 
 
 def _hashes_of(words: list[str]) -> np.ndarray:
@@ -52,7 +58,7 @@ UNIT_HASHES = _hashes_of(UNITS)
 
 
 def ascii_marks(data: np.ndarray) -> np.ndarray:
-    """The same bytes with ASCII quotes in place of each punctuation mark or space outside ASCII."""
+    """The same bytes with ASCII dashes for those outside ASCII, and quotes for other marks and spaces there."""
     lead = np.flatnonzero((data >= 0xC2) & (data < 0xF0))
     if not len(lead):
         return data
@@ -61,7 +67,8 @@ def ascii_marks(data: np.ndarray) -> np.ndarray:
     code = np.where(long, (one & 15) << 12 | (two & 63) << 6 | three & 63, (one & 31) << 6 | two & 63)
     data = data.copy()
     for k in range(3):
-        data[lead[MARK[code] & (long | (k < 2))] + k] = ord('"')
+        marked = MARK[code] & (long | (k < 2))
+        data[lead[marked] + k] = np.where(DASHES[code[marked]], DASH, ord('"'))
     return data
 
 
@@ -75,7 +82,7 @@ class Templates(NamedTuple):
 
 
 def templates(data: np.ndarray, offsets: np.ndarray) -> Templates:
-    """Words without punctuation and case; a capital after a word that ends no sentence marks a name."""
+    """Words without punctuation and case; a capital marks a name, but where a sentence or quotation begins."""
     kept = ALPHANUMERIC[data] | WHITE_SPACE[data]
     origin = np.flatnonzero(kept)
     moved = np.concatenate([[0], np.cumsum(kept)])[offsets]
@@ -88,7 +95,8 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> Templates:
     at = np.flatnonzero(UPPER[plain[words.start]] & SMALL[plain[np.minimum(words.start + 1, len(plain) - 1)]] & (words.end - words.start > 1))
     at = at[(at > 0) & (words.text[at] == words.text[at - 1])]
     place = origin[words.start[at]]
-    at = at[~(SENTENCE_END[data[place - 1]] | SENTENCE_END[data[place - 2]])]
+    one, two = data[place - 1], data[place - 2]
+    at = at[~(SENTENCE_END[one] | OPENING[one] | SENTENCE_END[two] | (two == DASH))]
     word[np.isin(word, UNIT_HASHES)] = UNIT
     word[at] = NAME
     word[digits[words.end] > digits[words.start]] = NUMBER
@@ -111,7 +119,7 @@ def benchmark_windows(items: list[tuple[int, str]], size: int) -> Windows:
     """Windows of ``size`` words; texts shorter than ``WINDOW`` are found only in the table of their own length."""
     hashes, item, place, words, values = [], [], [], [], []
     for _, data, offsets in text_slices(pa.array([text for _, text in items], pa.string())):
-        found = templates(data, offsets)
+        found = templates(ascii_marks(data), offsets)
         ends = np.cumsum(found.per_text)
         for end, n in zip(ends, found.per_text, strict=True):
             own = chain(found.word[end - n : end] if size == min(n, WINDOW) else found.word[:0], size)
@@ -165,7 +173,8 @@ def matches(found: Templates, windows: Windows) -> Iterator[tuple[int, int, int]
         i, shift = int(windows.item[first]), hits[0] - windows.place[first]
         covered = np.unique(hits[:, None] + np.arange(windows.size))
         slots = found.word[covered] <= UNIT
-        if slots.mean() < 0.5 and _consistent(windows.values[i][covered[slots] - shift], found.value[covered[slots]]):
+        told = slots.mean() < 0.5 or np.count_nonzero(~slots) >= LEAST_PLAIN
+        if told and _consistent(windows.values[i][covered[slots] - shift], found.value[covered[slots]]):
             yield int(found.text[hits[0]]), i, len(covered)
 
 
@@ -239,8 +248,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak_words: int = LEAK_WOR
     """One row per document and benchmark text found in it: doc_id, item_id, matched_words, item_words.
 
     Verbatim copies are found whatever their length. With other values in them, benchmark texts of fewer than
-    ``LEAST_WORDS`` words and windows that are mostly placeholders match nothing, nor do null and empty texts
-    ever. Repeated rows give repeated matches.
+    ``LEAST_WORDS`` words match nothing, nor do matches of mostly placeholders with fewer than ``LEAST_PLAIN``
+    other words. Null and empty texts never match. Repeated rows give repeated matches.
     """
     found = None
     for items in _blocks(benchmark, block_windows):

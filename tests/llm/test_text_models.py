@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -153,3 +154,53 @@ def test_pages_without_article_tags_keep_their_text(spark):
 def test_text_after_controls_and_drawings_stays(markup):
     elements = html_text.in_order(html_text.parse(f"<div><p>One {markup}two.</p><p>Three.</p></div><p>Four.</p>"))
     assert html_text.chosen_text(elements, np.ones(len(elements))).split() == ["One", "two.", "Three.", "Four."]
+
+
+def shown(page):
+    elements = html_text.in_order(html_text.parse(page))
+    return html_text.chosen_text(elements, np.ones(len(elements)))
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<p style=width:5">One</p><p>Two</p>', "One Two"),
+    ('<p title="a > b">One</p><p class="open>Two</p>', "One Two"),
+    ("<p it's>One</p><p x='>'>Two</p>", "One Two"),
+    ("One <b>and</b> 1 < 2 <a href=", "One and 1 < 2"),
+    ("One<!-- never closed <p>Two", "One"),
+])
+def test_quotes_and_unclosed_tags_leave_no_markup(page, text):
+    assert shown(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<p x='", '<p x="', "<!", "<div></x>", "<td>", "<li><i>", "<p ='\">"])
+def test_parse_time_grows_with_the_page_only(piece):
+    times = []
+    for size in (100_000, 800_000):
+        begin = time.process_time()
+        html_text.parse(piece * (size // len(piece)))
+        times.append(time.process_time() - begin)
+    assert times[1] < 30 * times[0] + 1  # 64 times as long if it grew with the square
+
+
+# Made-up questions as templates with two sets of values.
+CHANGED = [
+    ("How far does a train go in {0} hours at {1} mph?", (5, 40), (7, 65)),
+    ("What is {0} plus {1} minus {2} in total?", (12, 7, 3), (45, 9, 20)),
+    ("Calculate {0} + {1} * {2} - {3} and round the result to {4} digits", (3, 4, 5, 6, 2), (7, 8, 9, 1, 3)),
+    ("The shop of {0} sells {1} pens for {2} dollars, how many pens does {0} sell for {3} dollars?", ("Ann", 3, 4, 8), ("Tom", 5, 6, 12)),
+    ("If {0} walks {1} miles each day, how long does {0} need for {2} miles?", ("Mary", 4, 20), ("Paul", 6, 42)),
+    ("Which number follows {0}, {1}, {2} and {3} in this row of numbers?", (2, 4, 8, 16), (3, 9, 27, 81)),
+]
+AROUND = ["He stopped. {} Then he left.", 'he asked "{}" and left', "he asked \u201c{}\u201d and left", "see ({}) below", "a task - {} - for all",
+          "a task \u2014 {} \u2014 for all", "a task\u2014{}", "Task: {}", "[{}]", "{}"]
+
+
+def test_changed_questions_are_found_wherever_they_stand(spark, make_docs):
+    benchmark = spark.createDataFrame([(i, text.format(*values)) for i, (text, values, _) in enumerate(CHANGED)], "item_id long, text string")
+    planted = [(i, around.format(text.format(*values))) for i, (text, _, values) in enumerate(CHANGED) for around in AROUND]
+    clean = ["On 5 May 12 people from 3 towns walked 40 miles in 2 days, 7 of them with dogs", "What is the total of the bill for this month?",
+             "from 3 to 4 , 5 to 6 , 7 to 8 , 9 to 10 and so on to 20", "How far is it to the next town if the train is late?"]
+    found = decontaminate.find_leaks(make_docs([text for _, text in planted] + clean), benchmark).collect()
+    wanted = {(n, i) for n, (i, _) in enumerate(planted, 1)}
+    hits = {(r.doc_id, r.item_id) for r in found}
+    assert hits <= wanted and len(hits) >= 0.9 * len(wanted), sorted((planted[n - 1][1], i) for n, i in wanted - hits)
