@@ -12,7 +12,6 @@ rejects, the upserts and the counts from that one staged copy.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -172,19 +171,14 @@ def load_scorecard(wh: Warehouse, extract: DataFrame, manifest: DataFrame,
 
 def apply_scorecard(wh: Warehouse, checked: DataFrame, facts: tuple[TableSpec, ...] = FACTS) -> list[TableCounts]:
     """Write rejects and upsert the fact tables from checked scorecard rows, in one transaction."""
-
-    def write_fact(spec: TableSpec) -> int:
-        winners, staging = wh.stage(fact_winners(checked, spec))
-        wh.replace_partitions(spec.name, upsert_partitions(wh.read(spec.name), winners, list(spec.key), "year"))
-        written = winners.count()
-        wh.remove_staging(staging)
-        return written
-
-    # The tables do not depend on each other, so their jobs share the executors.
-    with wh.transaction(), ThreadPoolExecutor(len(FACTS) + 1) as pool:
-        rejected = pool.submit(write_rejects, wh, fact_rejects(checked), checked, [spec.name for spec in FACTS])
-        written = dict(zip([spec.name for spec in facts], pool.map(write_fact, facts), strict=True))
-        rejected.result()
+    written = {}
+    with wh.transaction():
+        write_rejects(wh, fact_rejects(checked), checked, [spec.name for spec in FACTS])
+        for spec in facts:
+            winners, staging = wh.stage(fact_winners(checked, spec))
+            wh.replace_partitions(spec.name, upsert_partitions(wh.read(spec.name), winners, list(spec.key), "year"))
+            written[spec.name] = winners.count()
+            wh.remove_staging(staging)
     aggs = [F.count(F.lit(1)).alias("read"), F.count_if(F.col("orphan")).alias("orphans")]
     for spec in facts:
         ok = accepted_for(spec)
