@@ -92,7 +92,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, folder, "documents")
     held_out = remainder("doc_id", 10) == 0
-    scores = language_model.score_texts(docs, ~held_out, language_model.file_blocks())
+    scores = language_model.score_texts(docs, ~held_out)
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scores.select("doc_id", held_out.alias("held_out"), *columns)
 

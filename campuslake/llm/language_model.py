@@ -31,8 +31,12 @@ PRIOR = 100.0
 ADDED = 0.1
 END = np.uint64(0x5DEECE66D1234567)
 PAIR = np.uint64(1)  # lowest bit of a key: 0 for words, 1 for pairs
-#: Text bytes counted together before their counts are passed on.
+#: Text bytes that a task holds before their counts are passed on.
 COUNTED_BYTES = 64 << 20
+#: Text bytes that are scored together; a task needs some thirty times as much memory.
+BLOCK_BYTES = 4 << 20
+#: Text bytes for each range of keys; the counts of one range are summed in one task.
+RANGE_BYTES = 8 << 20
 ANSWERS = "bucket long, block long, counts binary, words long, tokens long"
 
 
@@ -193,23 +197,35 @@ def _score_block(texts: pa.Table, counts: pa.Table, total: int, distinct: int) -
     return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def file_blocks(per_split: int = 8) -> Column:
+def text_volume(docs: DataFrame) -> tuple[int, int]:
+    """Text bytes in all, and in the largest file split."""
+    size = F.octet_length("text").cast("long").alias("size")
+    splits = docs.select(F.input_file_name().alias("path"), F.input_file_block_start().alias("start"), size).groupBy("path", "start")
+    row = splits.agg(F.sum("size").alias("size")).agg(F.sum("size").alias("total"), F.max("size").alias("largest")).first()
+    return row.total or 0, row.largest or 0
+
+
+def file_blocks(per_split: int) -> Column:
     """A block column for rows read from files: ``per_split`` blocks for every file split."""
     return F.xxhash64(F.input_file_name(), F.input_file_block_start(), F.pmod(F.hash("doc_id"), F.lit(per_split)))
 
 
-def score_texts(docs: DataFrame, learned: Column, block: Column) -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column, block: Column | None = None) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) under a model of the rows where ``learned`` holds.
 
     Texts of one ``block`` are scored in one task, so a block should hold some megabytes of text; the column
-    must depend on the row alone. Returns doc_id, n_tokens, n_known, train_tokens, base_score (words
-    alone) and score. Null and empty texts are the end token. Where ``learned`` is null a row is only scored.
+    must depend on the row alone. By default every file split is cut into blocks of that size. Returns doc_id,
+    n_tokens, n_known, train_tokens, base_score (words alone) and score. Null and empty texts are the end token.
+    Where ``learned`` is null a row is only scored.
     """
     spark = docs.sparkSession
     folder = new_work_folder(spark, "language-model")
+    size, largest = text_volume(docs)
+    if block is None:
+        block = file_blocks(-(-largest // BLOCK_BYTES) or 1)
     texts = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).cast("int").alias("learned"), block.alias("block"))
-    # As many ranges of keys as parts of the input: a range's keys fit a task however large the corpus is.
-    buckets = max(1, texts.rdd.getNumPartitions())
+    # Ranges grow in number, not in size, so one fits a task however large the corpus or its file splits are.
+    buckets = max(spark.sparkContext.defaultParallelism, -(-size // RANGE_BYTES))
     with settings(spark, {ROWS_PER_BATCH: "64"}):
         _total(_count(texts, buckets)).write.parquet(f"{folder}/answers")
     answers = spark.read.schema(ANSWERS).parquet(f"{folder}/answers")

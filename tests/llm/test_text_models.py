@@ -36,6 +36,25 @@ def test_scores_equal_a_plain_bigram_model(make_docs):
         assert r.base_score == pytest.approx(sum(math.log10(root(w)) for w in own))
 
 
+def test_blocks_and_key_ranges_do_not_grow_with_the_file_split(spark, make_docs, monkeypatch):
+    folder = new_work_folder(spark, "test-docs")
+    make_docs([f"word{i % 7} " * 20 + f"rare{i}" for i in range(400)]).coalesce(1).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    whole = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") > 9, F.lit(0)).collect()}
+    counted, count = [], language_model._count
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 1000)
+    monkeypatch.setattr(language_model, "_count", lambda texts, buckets: counted.append((texts, buckets)) or count(texts, buckets))
+    found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") > 9).collect()}
+    (texts, buckets), = counted
+    sizes = [r.size for r in texts.groupBy("block").agg(F.sum(F.octet_length("text")).alias("size")).collect()]
+    assert max(sizes) < 3 * 2000 and buckets == -(-sum(sizes) // 1000)
+    assert found.keys() == whole.keys()
+    for doc_id, r in found.items():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (whole[doc_id].n_tokens, whole[doc_id].n_known, whole[doc_id].train_tokens)
+        assert (r.base_score, r.score) == pytest.approx((whole[doc_id].base_score, whole[doc_id].score))
+
+
 def test_quality_is_learned_and_other_columns_stay(spark, make_docs):
     rng = np.random.default_rng(0)
     clean = [" ".join(rng.choice(["river", "stone", "old", "walks", "home"], 40)) + "." for _ in range(60)]
