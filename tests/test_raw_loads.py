@@ -158,3 +158,11 @@ def test_report_values_hold_every_measure_of_every_report(spark):
     assert found["best_repayment", "repayment_rate", 2] == found["worst_repayment", "repayment_rate", 1] == 0.9
     sat = report_values.warehouse_reports(wh)["sat_by_state"].columns
     assert values.where(F.col("report") == "sat_by_state").count() == len(set(sat) - {"year", "state"})
+
+
+def test_reports_read_together_leave_no_copies_of_the_institutions_with_the_driver(spark):
+    wh = empty_warehouse(spark)
+    loads.load_directory(wh, extract(spark, "directory", [directory_row(HD, 1, "1")]), manifest(spark, [(HD, "directory"), (SC, "scorecard")]))
+    loads.load_scorecard(wh, extract(spark, "scorecard", [scorecard_row(SC, 1, "1")]), manifest(spark, [(HD, "directory"), (SC, "scorecard")]))
+    plan = report_values.report_values(report_values.warehouse_reports(wh))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
