@@ -7,6 +7,7 @@ from campuslake import jobs
 from campuslake.plans import batch_prefix, incremental, loads, maintenance
 from campuslake.schema import DIMENSION, FINANCIAL, REJECTS, REQUIRED_COLUMNS
 from campuslake.sources import csv_inbox
+from campuslake.sources.extracts import stamped_rows
 from campuslake.store import Warehouse
 from tests.helpers import directory_row, empty_warehouse, extract, manifest, scorecard_row, sorted_rows
 
@@ -171,3 +172,18 @@ def test_a_lasting_warehouse_loads_only_new_files(spark):
     assert both.count() == 2 and again.count(DIMENSION.name) == 2
     log = {r.file_name: r.loaded_at for r in again.read(incremental.LOAD_LOG.name).collect()}
     assert log[HD22] == loaded_at[HD22]
+
+
+def test_repeated_rows_count_once_and_are_found_without_moving_wide_rows(spark):
+    wh = empty_warehouse(spark)
+    files = manifest(spark, [(HD22, "directory"), (SC, "scorecard")])
+    loads.load_directory(wh, extract(spark, "directory", [directory_row(HD22, 0, "1")] * 2), files)
+    rows = [scorecard_row(SC, 0, "1"), scorecard_row(SC, 1, "1", cdr3="1.5"), scorecard_row(SC, 2, "9")]
+    twice = extract(spark, "scorecard", rows * 2)
+    plan = loads.check_scorecard(stamped_rows(twice, files, "scorecard"), wh.read(DIMENSION.name))
+    assert "Window" not in plan._jdf.queryExecution().optimizedPlan().toString()
+    counts = incremental.load_file(wh, "scorecard", twice, files)[SC]
+    assert counts == {"rows_read": 3, "orphans": 1, "rejected_rows": 1, "accepted_rows": 1}
+    fin = {c.table_name: c for c in loads.load_scorecard(wh, twice, files)}[FINANCIAL.name]
+    assert (fin.rows_read, fin.orphans, fin.rejected, fin.superseded, fin.written) == (3, 1, 1, 0, 1)
+    assert [(r.row_no, r.rule) for r in wh.read(REJECTS.name).collect()] == [(1, "range:cdr3")]
